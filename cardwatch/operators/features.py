@@ -71,20 +71,22 @@ def fit_preprocessor(df: DataFrame, labels: dict[str, list[str]] | None = None,
     for c in columns:
         if not labels.get(c):
             raise ValueError(f"cannot encode column {c!r}: it has no values")
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [labels[c] for c in columns], inputCols=columns,
-        outputCols=[f"{c}_idx" for c in columns], handleInvalid="keep")
+    indexers = [StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=f"{c}_idx",
+                                               handleInvalid="keep") for c in columns]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in columns],
                             outputCols=[f"{c}_ohe" for c in columns], dropLast=True)
     assembler = VectorAssembler(inputCols=[f"{c}_ohe" for c in columns] + numeric,
                                 outputCol="features", handleInvalid="error")
-    return Pipeline(stages=[indexer, encoder, assembler]).fit(df.limit(0))
+    return Pipeline(stages=[*indexers, encoder, assembler]).fit(df.limit(0))
+
+
+def _indexers(preprocessor: PipelineModel) -> list[StringIndexerModel]:
+    return [s for s in preprocessor.stages if isinstance(s, StringIndexerModel)]
 
 
 def block_sizes(preprocessor: PipelineModel) -> list[int]:
     """Number of one-hot slots of each categorical block."""
-    indexer = preprocessor.stages[0]
-    return [len(l) for l in indexer.labelsArray]
+    return [len(s.labelsArray[0]) for s in _indexers(preprocessor)]
 
 
 ENTRY_TYPE = ArrayType(StructType([StructField("position", IntegerType()),
@@ -111,7 +113,9 @@ def vector_entries(df: DataFrame, vector_col: str = "features", keep: list[str]
 
 def slots(df: DataFrame, preprocessor: PipelineModel, columns: list[str] = CATEGORICAL) -> DataFrame:
     """Adds ``<col>_slot``: the one-hot slot of each value, NULL when unseen."""
-    out = preprocessor.stages[0].transform(df)
+    out = df
+    for stage in _indexers(preprocessor):
+        out = stage.transform(out)
     for c, k in zip(columns, block_sizes(preprocessor)):
         out = out.withColumn(f"{c}_slot", F.when(F.col(f"{c}_idx") < k, F.col(f"{c}_idx").cast("int")))
     return out
