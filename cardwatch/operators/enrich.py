@@ -17,7 +17,7 @@ def add_distance(df: DataFrame) -> DataFrame:
 
 def processed_transactions(history: DataFrame, dimension: DataFrame,
                            max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-                           dim_rows: int | None = None) -> DataFrame:
+                           dim_rows: int | None = None, keep: list[str] | None = None) -> DataFrame:
     """The 11 processed columns of every labelled payment of a known card.
 
     ``dimension`` is ``cc_num, age, lat, long`` with one row per card.
@@ -26,7 +26,7 @@ def processed_transactions(history: DataFrame, dimension: DataFrame,
     payments = history.withColumn("trans_time", compose_trans_time("trans_date", "trans_time"))
     joined = join_dimension(payments, dimension.select("cc_num", "age", "lat", "long"), "cc_num",
                             max_broadcast_rows=max_broadcast_rows, dim_rows=dim_rows)
-    return add_distance(joined).select(*PROCESSED_COLUMNS)
+    return add_distance(joined).select(*PROCESSED_COLUMNS, *(keep or []))
 
 
 def filter_fraud(processed: DataFrame) -> DataFrame:

@@ -20,18 +20,48 @@ def write_partition(df: DataFrame, path: str, partition_cols: list[str]) -> None
        .partitionBy(*partition_cols).parquet(path))
 
 
-def write_payments(df: DataFrame, path: str, write_id: int, batch_id: int = 0,
-                   origin: str = "label") -> None:
-    """Append processed payments to one store table as write ``write_id``.
+def payments_root(root: str) -> str:
+    return f"{root.rstrip('/')}/transactions"
 
-    The rows must already be one per ``(cc_num, trans_time)`` within the
-    write; the store key is enforced on read across writes.
+
+def store_path(root: str, store: str) -> str:
+    """The folder of one store table (``fraud`` or ``non_fraud``) under a warehouse root."""
+    return f"{payments_root(root)}/store={store}"
+
+
+def write_payments(df: DataFrame, root: str, write_id: int, batch_id: int = 0,
+                   origin: str = "label", extra: list[str] | None = None) -> None:
+    """Append processed payments to both store tables in one write.
+
+    ``df`` carries a ``store`` column naming the table of each row. The
+    rows land in ``store=<s>/write_id=<w>/batch_id=<b>`` partitions; only
+    those partitions are replaced, so a repeated write with the same ids
+    leaves the tables as they were. Rows must already be one per
+    ``(cc_num, trans_time)`` and store within the write; across writes the
+    key is applied on read.
     """
     cols = [c for c in STORED_PAYMENT_SCHEMA.fieldNames() if c not in ("origin", "write_id", "batch_id")]
-    out = df.select(*cols, F.lit(origin).alias("origin"),
+    out = df.select("store", *cols, *(extra or []), F.lit(origin).alias("origin"),
                     F.lit(int(write_id)).cast("long").alias("write_id"),
                     F.lit(int(batch_id)).cast("long").alias("batch_id"))
-    write_partition(out, path, ["write_id", "batch_id"])
+    write_partition(out, payments_root(root), ["store", "write_id", "batch_id"])
+
+
+def read_written(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored payment row under a warehouse root, with its ``store``."""
+    return spark.read.parquet(payments_root(root))
+
+
+def read_store_table(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """One store table under a warehouse root; empty when nothing was written to it."""
+    from cardwatch.sources.tables import read_store
+
+    try:
+        return read_store(spark, store_path(root, store))
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], STORED_PAYMENT_SCHEMA)
 
 
 def write_customers(df: DataFrame, path: str, write_id: int) -> None:
