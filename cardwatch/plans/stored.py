@@ -298,3 +298,15 @@ LATEST_RUN_SQL = (
     "SELECT experiment, run_id, run_name, status, started_at, preprocessor_uri, model_uri FROM model_runs "
     "QUALIFY row_number() OVER (PARTITION BY experiment ORDER BY started_at DESC, run_id) = 1"
 )
+
+TRAINING_EXAMPLES_SQL = (
+    f"WITH v AS (SELECT * FROM ({_LABELLED}) WHERE {_VALID}), "
+    "c AS (SELECT count(*) AS n, count_if(is_fraud = 1) AS n1 FROM v), "
+    f"voc AS ({VOCABULARY_SQL}) "
+    "SELECT v.trans_num, vc.idx AS category_idx, vm.idx AS merchant_idx, v.distance, v.amt, v.age, "
+    "v.is_fraud AS label, CASE WHEN v.is_fraud = 1 THEN c.n / (2.0 * c.n1) ELSE c.n / (2.0 * (c.n - c.n1)) END "
+    "AS class_weight FROM v CROSS JOIN c "
+    "LEFT JOIN voc vc ON vc.column_name = 'category' AND vc.value = v.category "
+    "LEFT JOIN voc vm ON vm.column_name = 'merchant' AND vm.value = v.merchant "
+    f"WHERE {_IS_TRAIN.replace('trans_num', 'v.trans_num')}"
+)

@@ -240,3 +240,13 @@ def batch_score_history(spark: SparkSession, folder: str) -> DataFrame:
     processed = enrich.processed_transactions(inputs.history(spark, folder), inputs.dimension(spark, folder))
     scored = model.score(pre, forest, features.valid_rows(processed))
     return scored.select("trans_num", "cc_num", "is_fraud", "probability", "prediction")
+
+
+def training_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The weighted training rows with their category and merchant indices."""
+    configure(spark)
+    prepared = prepare(*inputs.stores(spark, folder))
+    rows = features.slots(prepared.train, prepared.preprocessor)
+    return rows.select("trans_num", F.col("category_slot").alias("category_idx"),
+                       F.col("merchant_slot").alias("merchant_idx"), "distance", "amt", "age",
+                       "label", "class_weight")
