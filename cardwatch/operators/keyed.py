@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                   drop_null_keys: bool = True) -> DataFrame:
+                   drop_null_keys: bool = True, total: bool = False) -> DataFrame:
     """Keep the first row of each key under ``order``.
 
     ``row_number() == 1`` lets Spark insert a map-side per-key limit before
@@ -22,10 +22,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
             c = F.col(k).isNotNull()
             cond = c if cond is None else cond & c
         df = df.filter(cond)
-    # Remaining columns break any tie left, so the choice never depends on
-    # the order rows arrive in.
-    rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in keys]
-    w = Window.partitionBy(*keys).orderBy(*order, *rest)
+    # Unless ``order`` is already total, a hash of the remaining columns
+    # breaks any tie left, so the choice never depends on the order rows
+    # arrive in. Exact repeats hash alike and are interchangeable.
+    tiebreak = [] if total else [F.xxhash64(*[F.col(c) for c in df.columns if c not in keys])]
+    w = Window.partitionBy(*keys).orderBy(*order, *tiebreak)
     return (df.withColumn("_rn", F.row_number().over(w))
               .filter(F.col("_rn") == 1)
               .drop("_rn"))
@@ -34,7 +35,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 def last_in_file_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last row of each key in file order (``_file``, ``_row``)."""
     return latest_per_key(df, keys, [F.col("_file").desc(), F.col("_row").desc()],
-                          drop_null_keys=False)
+                          drop_null_keys=False, total=True)
 
 
 def store_order() -> list[Column]:

@@ -48,7 +48,8 @@ def compose_trans_time_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def processed_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every payment of a known card with trans_time, distance and age."""
-    return enrich.processed_transactions(inputs.history(spark, folder), inputs.dimension(spark, folder))
+    return enrich.processed_transactions(inputs.history(spark, folder), inputs.dimension(spark, folder),
+                                         dim_rows=inputs.customer_rows(spark, folder))
 
 
 def filter_fraud(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +75,7 @@ def join_customers(spark: SparkSession, folder: str) -> DataFrame:
     cust = inputs.customers_raw(spark, folder, with_order=False, dob_as_instant=False).select(
         "cc_num", "lat", "long", "dob")
     pays = inputs.history(spark, folder).select("cc_num", "trans_num", "amt", "merch_lat", "merch_long")
-    joined = join_dimension(pays, cust, "cc_num")
+    joined = join_dimension(pays, cust, "cc_num", dim_rows=inputs.customer_rows(spark, folder))
     return joined.select("cc_num", "trans_num", "amt", "merch_lat", "merch_long", "lat", "long", "dob")
 
 
@@ -87,11 +88,15 @@ def route_predictions(spark: SparkSession, folder: str) -> DataFrame:
 REJECT_REASONS = ["null_card", "unknown_card", "bad_time", "bad_label", "bad_number"]
 
 
-def reject_reasons(history: DataFrame, customers: DataFrame) -> DataFrame:
-    """History rows that cannot be stored or trained on, with the first reason."""
+def reject_reasons(history: DataFrame, customers: DataFrame, customer_rows: int | None = None) -> DataFrame:
+    """History rows that cannot be stored or trained on, with the first reason.
+
+    ``customer_rows``, when known, bounds the number of distinct cards and
+    spares a count before the broadcast decision.
+    """
     cards = customers.select("cc_num").filter(F.col("cc_num").isNotNull()).distinct().withColumn(
         "_known", F.lit(True))
-    rows = join_dimension(history, cards, "cc_num", how="left")
+    rows = join_dimension(history, cards, "cc_num", how="left", dim_rows=customer_rows)
     ts = compose_trans_time("trans_date", "trans_time")
     reason = (F.when(F.col("cc_num").isNull(), F.lit("null_card"))
                .when(F.col("_known").isNull(), F.lit("unknown_card"))
@@ -104,8 +109,8 @@ def reject_reasons(history: DataFrame, customers: DataFrame) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The history rows set aside, each with the first reason that rules it out."""
-    return reject_reasons(inputs.history(spark, folder),
-                          inputs.customers_raw(spark, folder, with_order=False))
+    return reject_reasons(inputs.history(spark, folder), inputs.customers_raw(spark, folder, with_order=False),
+                          inputs.customer_rows(spark, folder))
 
 
 def same_second_collisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,12 @@ def customers(spark: SparkSession, folder: str) -> DataFrame:
     return customer_table(customers_raw(spark, folder))
 
 
+def customer_rows(spark: SparkSession, folder: str) -> int:
+    """Rows in the customer file: an upper bound on the dimension's size,
+    read from Parquet metadata without scanning the data."""
+    return spark.read.parquet(table_path(folder, CUSTOMER_TABLE)).count()
+
+
 def dimension(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     return customer_dimension(customers_raw(spark, folder), as_of)
 

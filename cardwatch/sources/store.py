@@ -81,7 +81,7 @@ def read_customer_store(spark: SparkSession, path: str) -> DataFrame:
 def dedupe_within_write(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key inside one write: the greatest ``trans_num``, then the later row."""
     return latest_per_key(df, keys, [F.col("trans_num").desc_nulls_last(),
-                                     F.col("_file").desc(), F.col("_row").desc()])
+                                     F.col("_file").desc(), F.col("_row").desc()], total=True)
 
 
 __all__ = ["write_payments", "write_customers", "read_customer_store", "dedupe_within_write",

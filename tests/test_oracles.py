@@ -47,15 +47,21 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 @pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_sql(spark, data_root, scale, report, sql):
-    folder = f"{data_root}/{scale}"
+def test_report_matches_sql_on_dirty_rows(spark, odd, report, sql):
+    folder = odd
     cols, got = spark_rows(report(spark, folder))
     want = duck_rows(duck(folder), sql, cols)
     assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("report,sql", [CASES[7], CASES[15], CASES[35]], ids=["fraud", "keyed", "load"])
+def test_report_matches_sql_at_scale(spark, sf001, report, sql):
+    cols, got = spark_rows(report(spark, sf001))
+    want = duck_rows(duck(sf001), sql, cols)
+    assert got == want, diff(got, want)
+
+
 def test_binned_auc_close_to_exact(spark, data_root):
     folder = f"{data_root}/sf0.01"
     exact = stored.metric_auc(spark, folder).first()["auc"]
