@@ -127,32 +127,32 @@ def encode_json(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB statements of what the reports above return, over views named
 # after the input tables. They serve as independent checks in the tests.
 
-_STRICT_TS = ("CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+SQL_STRICT_TS = ("CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
               "THEN try_strptime({x}, '%Y-%m-%d %H:%M:%S') END")
-_TRANS_TIME = _STRICT_TS.format(x="split_part(trans_date, 'T', 1) || ' ' || trans_time")
-_DOB_TS = ("CASE WHEN regexp_full_match(dob, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}[+-][0-9]{2}:[0-9]{2}') "
+SQL_TRANS_TIME = SQL_STRICT_TS.format(x="split_part(trans_date, 'T', 1) || ' ' || trans_time")
+SQL_DOB_TS = ("CASE WHEN regexp_full_match(dob, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}[+-][0-9]{2}:[0-9]{2}') "
            "THEN timezone('UTC', try_strptime(dob, '%Y-%m-%dT%H:%M:%S.%g%z')) END")
-_AGE = "CAST(trunc((DATE '2025-01-01' - CAST({dob} AS DATE)) / 365) AS INTEGER)"
-_HAV = ("pow(sin((radians(merch_lat) - radians(lat)) / 2), 2) + cos(radians(lat)) * cos(radians(merch_lat)) "
+SQL_AGE = "CAST(trunc((DATE '2025-01-01' - CAST({dob} AS DATE)) / 365) AS INTEGER)"
+SQL_HAV = ("pow(sin((radians(merch_lat) - radians(lat)) / 2), 2) + cos(radians(lat)) * cos(radians(merch_lat)) "
         "* pow(sin((radians(merch_long) - radians(long)) / 2), 2)")
-_DISTANCE = f"round(2 * 6371 * asin(sqrt(CASE WHEN ({_HAV}) > 1 THEN 1 ELSE ({_HAV}) END)), 2)"
-_LAST_CUSTOMER = (
+SQL_DISTANCE = f"round(2 * 6371 * asin(sqrt(CASE WHEN ({SQL_HAV}) > 1 THEN 1 ELSE ({SQL_HAV}) END)), 2)"
+SQL_LAST_CUSTOMER = (
     "cust AS (SELECT * FROM (SELECT *, row_number() OVER () AS _pos FROM cardholders) "
     "QUALIFY row_number() OVER (PARTITION BY cc_num ORDER BY _pos DESC) = 1)"
 )
-_PROCESSED_CTE = (
-    f"WITH {_LAST_CUSTOMER}, "
-    f"dim AS (SELECT cc_num, {_AGE.format(dob=_DOB_TS)} AS age, lat, long FROM cust), "
-    f"processed AS (SELECT t.cc_num, t.trans_num, {_TRANS_TIME} AS trans_time, t.category, t.merchant, "
-    f"t.amt, t.merch_lat, t.merch_long, {_DISTANCE} AS distance, d.age, t.is_fraud "
+SQL_PROCESSED_CTE = (
+    f"WITH {SQL_LAST_CUSTOMER}, "
+    f"dim AS (SELECT cc_num, {SQL_AGE.format(dob=SQL_DOB_TS)} AS age, lat, long FROM cust), "
+    f"processed AS (SELECT t.cc_num, t.trans_num, {SQL_TRANS_TIME} AS trans_time, t.category, t.merchant, "
+    f"t.amt, t.merch_lat, t.merch_long, {SQL_DISTANCE} AS distance, d.age, t.is_fraud "
     f"FROM card_transactions t JOIN dim d ON t.cc_num = d.cc_num) "
 )
 
-CUSTOMER_AGE_SQL = f"SELECT cc_num, {_AGE.format(dob=_DOB_TS)} AS age FROM cardholders"
+CUSTOMER_AGE_SQL = f"SELECT cc_num, {SQL_AGE.format(dob=SQL_DOB_TS)} AS age FROM cardholders"
 
 CUSTOMER_SCAN_SQL = (
     "SELECT cc_num, first, last, gender, street, city, state, zip, lat, long, job, "
-    f"{_DOB_TS} AS dob FROM cardholders"
+    f"{SQL_DOB_TS} AS dob FROM cardholders"
 )
 
 HISTORY_SCAN_SQL = (
@@ -161,27 +161,27 @@ HISTORY_SCAN_SQL = (
 )
 
 CUSTOMER_DIMENSION_SQL = (
-    f"WITH {_LAST_CUSTOMER} SELECT cc_num, {_AGE.format(dob=_DOB_TS)} AS age, lat, long FROM cust"
+    f"WITH {SQL_LAST_CUSTOMER} SELECT cc_num, {SQL_AGE.format(dob=SQL_DOB_TS)} AS age, lat, long FROM cust"
 )
 
 TRANS_DAY_SQL = "SELECT trans_num, split_part(trans_date, 'T', 1) AS trans_day FROM card_transactions"
 
-TRANS_TIME_SQL = f"SELECT trans_num, {_TRANS_TIME} AS trans_time FROM card_transactions"
+TRANS_TIME_SQL = f"SELECT trans_num, {SQL_TRANS_TIME} AS trans_time FROM card_transactions"
 
-PROCESSED_TRANSACTIONS_SQL = _PROCESSED_CTE + "SELECT * FROM processed"
+PROCESSED_TRANSACTIONS_SQL = SQL_PROCESSED_CTE + "SELECT * FROM processed"
 
-FRAUD_PAYMENTS_SQL = _PROCESSED_CTE + "SELECT * FROM processed WHERE is_fraud = 1"
+FRAUD_PAYMENTS_SQL = SQL_PROCESSED_CTE + "SELECT * FROM processed WHERE is_fraud = 1"
 
-LEGITIMATE_PAYMENTS_SQL = _PROCESSED_CTE + "SELECT * FROM processed WHERE is_fraud = 0"
+LEGITIMATE_PAYMENTS_SQL = SQL_PROCESSED_CTE + "SELECT * FROM processed WHERE is_fraud = 0"
 
-MERCHANT_DISTANCE_SQL = _PROCESSED_CTE + "SELECT trans_num, cc_num, distance FROM processed"
+MERCHANT_DISTANCE_SQL = SQL_PROCESSED_CTE + "SELECT trans_num, cc_num, distance FROM processed"
 
 RAW_CUSTOMER_JOIN_SQL = (
     "SELECT t.cc_num, t.trans_num, t.amt, t.merch_lat, t.merch_long, c.lat, c.long, c.dob "
     "FROM card_transactions t JOIN cardholders c ON t.cc_num = c.cc_num"
 )
 
-RULE_ROUTING_SQL = _PROCESSED_CTE + (
+RULE_ROUTING_SQL = SQL_PROCESSED_CTE + (
     ", scored AS (SELECT *, CASE WHEN amt IS NULL OR isnan(amt) OR distance IS NULL OR isnan(distance) THEN NULL "
     "WHEN amt + distance / 4 > 180 THEN 1e0 ELSE 0e0 END AS prediction FROM processed) "
     "SELECT CASE WHEN prediction = 1.0 THEN 'fraud' ELSE 'non_fraud' END AS store, trans_num, cc_num, "
@@ -193,7 +193,7 @@ HISTORY_REJECTS_SQL = (
     "r AS (SELECT t.trans_num, t.cc_num, CASE "
     "WHEN t.cc_num IS NULL THEN 'null_card' "
     "WHEN c.cc_num IS NULL THEN 'unknown_card' "
-    f"WHEN ({_TRANS_TIME}) IS NULL THEN 'bad_time' "
+    f"WHEN ({SQL_TRANS_TIME}) IS NULL THEN 'bad_time' "
     "WHEN t.is_fraud IS NULL OR t.is_fraud NOT IN (0, 1) THEN 'bad_label' "
     "WHEN t.amt IS NULL OR isnan(t.amt) OR t.merch_lat IS NULL OR isnan(t.merch_lat) "
     "OR t.merch_long IS NULL OR isnan(t.merch_long) THEN 'bad_number' END AS reason "
@@ -202,7 +202,7 @@ HISTORY_REJECTS_SQL = (
 )
 
 SAME_SECOND_SQL = (
-    f"WITH r AS (SELECT cc_num, trans_num, {_TRANS_TIME} AS trans_time FROM card_transactions) "
+    f"WITH r AS (SELECT cc_num, trans_num, {SQL_TRANS_TIME} AS trans_time FROM card_transactions) "
     "SELECT cc_num, trans_time, count(DISTINCT trans_num) AS n_payments, max(trans_num) AS kept_trans_num "
     "FROM r WHERE cc_num IS NOT NULL AND trans_time IS NOT NULL GROUP BY cc_num, trans_time "
     "HAVING count(DISTINCT trans_num) >= 2"

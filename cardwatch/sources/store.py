@@ -48,8 +48,12 @@ def write_payments(df: DataFrame, root: str, write_id: int, batch_id: int = 0,
 
 
 def read_written(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored payment row under a warehouse root, with its ``store``."""
-    return spark.read.parquet(payments_root(root))
+    """Every stored payment row under a warehouse root, with its ``store``.
+
+    Rows written by the stream also carry the message's partition and
+    offset; rows from loads have them NULL.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(payments_root(root))
 
 
 def read_store_table(spark: SparkSession, root: str, store: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardwatch.plans import etl, ingest, stored, training
+from cardwatch.plans import etl, ingest, stored, streams, training
 from tests.compare import diff, duck, duck_rows, spark_rows
 
 CASES = [
@@ -44,6 +44,13 @@ CASES = [
     (etl.etl_job_report, etl.STORED_PAYMENTS_SQL),
     (etl.sink_transactions, etl.STORED_PAYMENTS_SQL),
     (etl.sink_customers, etl.STORED_CUSTOMERS_SQL),
+    (streams.stream_source, streams.MESSAGES_SQL),
+    (streams.parse_event_time, streams.EVENT_TIME_SQL),
+    (streams.stream_join_customers, streams.MESSAGE_CUSTOMER_JOIN_SQL),
+    (streams.stream_enrich, streams.ENRICHED_MESSAGES_SQL),
+    (streams.stream_rejects, streams.MESSAGE_REJECTS_SQL),
+    (streams.one_hot_encode, streams.MESSAGE_SLOTS_SQL),
+    (streams.stream_dual_sink, streams.RULE_SCORED_MESSAGES_SQL),
 ]
 
 

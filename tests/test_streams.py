@@ -86,3 +86,12 @@ def test_stream_scores_equal_batch_scores(spark, sf001):
     batch_scored = model.score(pre, forest, batch).select("partition", "offset", "trans_num", "probability",
                                                            "prediction")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch_scored.collect()))
+
+
+def test_decoded_stream_matches_batch_decode(spark, odd):
+    streamed = streams.decode_json(spark, odd)
+    batch = decode_payments(read_messages(spark, inputs.messages_path(odd))).drop("valid_json")
+    assert sorted(map(_norm, streamed.collect()), key=repr) == sorted(map(_norm, batch.collect()), key=repr)
+    known = spark.read.parquet(inputs.table_path(odd, "cardholders")).select("cc_num")
+    floats = streamed.filter(F.col("cc_num").rlike("[.E]"))
+    assert floats.join(known, "cc_num").count() == 0
