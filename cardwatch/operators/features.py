@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from cardwatch.functions.columns import is_nan_or_null
+from cardwatch.operators.ordering import ordered_index
 
 CATEGORICAL = ["category", "merchant"]
 NUMERIC = ["distance", "amt", "age"]
@@ -35,7 +36,8 @@ def vocabulary(df: DataFrame, columns: list[str] = CATEGORICAL) -> DataFrame:
 
     ``idx`` numbers values by descending count, ties by ascending text in
     binary order; 0 is the most frequent. The counts are a partial
-    aggregate; the numbering window runs over distinct values only.
+    aggregate, and the numbering is spread over range partitions, so a
+    vocabulary of many merchants never sits in one task.
     """
     long = None
     for c in columns:
@@ -43,9 +45,8 @@ def vocabulary(df: DataFrame, columns: list[str] = CATEGORICAL) -> DataFrame:
         long = part if long is None else long.unionByName(part)
     counts = (long.filter(F.col("value").isNotNull())
                   .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int")).select(
-        "column_name", "value", F.col("n").cast("bigint"), "idx")
+    numbered = ordered_index(counts, "column_name", [F.col("n").desc(), F.col("value").asc()])
+    return numbered.select("column_name", "value", F.col("n").cast("bigint"), "idx")
 
 
 def vocabulary_labels(vocab: DataFrame, columns: list[str] = CATEGORICAL) -> dict[str, list[str]]:

@@ -90,3 +90,14 @@ def test_assembled_vector_layout(spark, sf001):
     assert numeric.agg(F.max("position")).first()[0] <= kc + km + 2
     per_row = entries.filter(F.col("position") < kc + km).groupBy("trans_num", "label").count()
     assert per_row.filter("count != 2").count() == 0
+
+
+def test_ordered_index_spreads_groups_over_partitions(spark):
+    from cardwatch.operators.ordering import ordered_index
+    rows = [("g1" if i % 3 else "g2", i % 17, f"v{i:05d}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, n int, value string")
+    got = ordered_index(df, "g", [F.col("n").desc(), F.col("value").asc()], partitions=7).collect()
+    for g in ("g1", "g2"):
+        mine = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[1], r[2]))
+        want = {r[2]: i for i, r in enumerate(mine)}
+        assert {r.value: r.idx for r in got if r.g == g} == want
