@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                   drop_null_keys: bool = True, total: bool = False) -> DataFrame:
+                   drop_null_keys: bool = True, total: bool = True) -> DataFrame:
     """Keep the first row of each key under ``order``.
 
     ``row_number() == 1`` lets Spark insert a map-side per-key limit before
@@ -22,9 +22,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
             c = F.col(k).isNotNull()
             cond = c if cond is None else cond & c
         df = df.filter(cond)
-    # Unless ``order`` is already total, a hash of the remaining columns
-    # breaks any tie left, so the choice never depends on the order rows
-    # arrive in. Exact repeats hash alike and are interchangeable.
+    # ``total=False`` adds a hash of the remaining columns as a last key, so
+    # the choice among rows tied on ``order`` never depends on arrival
+    # order. It makes every column needed, so callers whose ties can only
+    # be exact repeats leave it off and keep column pruning.
     tiebreak = [] if total else [F.xxhash64(*[F.col(c) for c in df.columns if c not in keys])]
     w = Window.partitionBy(*keys).orderBy(*order, *tiebreak)
     return (df.withColumn("_rn", F.row_number().over(w))

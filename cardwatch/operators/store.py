@@ -20,7 +20,9 @@ STORED_COLUMNS = STORED_PAYMENT_SCHEMA.fieldNames()
 def keyed_store(stored: DataFrame) -> DataFrame:
     """One stored table as a keyed table: the last-written row per key.
 
-    Rows with a NULL card or time are rejects and are not returned.
+    Rows with a NULL card or time are rejects and are not returned. Rows
+    equal in key, write, batch and payment id are repeats of one write, so
+    any of them may be kept; no other column is read to choose.
     """
     return latest_per_key(stored.select(*STORED_COLUMNS), STORE_KEY, store_order())
 
@@ -76,7 +78,8 @@ def card_history(keyed: DataFrame) -> DataFrame:
     in_day = Window.partitionBy("cc_num", "_day").orderBy(
         F.col("trans_time").desc(), F.col("trans_num").asc(), F.col("source").asc())
     ranked = rows.withColumn("_rank_in_day", F.row_number().over(in_day))
-    per_day = rows.groupBy("cc_num", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    # Derived from the ranked rows, so both uses share one shuffle.
+    per_day = ranked.groupBy("cc_num", "_day").agg(F.max("_rank_in_day").alias("_n"))
     later_days = Window.partitionBy("cc_num").orderBy(F.col("_day").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_day.select("cc_num", "_day",
