@@ -23,12 +23,15 @@ def _payload_schema(fields: StructType) -> StructType:
     return StructType(fields.fields + [StructField(_CORRUPT, StringType())])
 
 
+def _parsed_object(text: Column, parsed: Column) -> Column:
+    return (text.isNotNull() & F.ltrim(text).startswith("{")
+            & parsed.isNotNull() & parsed[_CORRUPT].isNull())
+
+
 def is_json_object(text: str | Column) -> Column:
     """True when the text is a JSON object (NaN number tokens allowed)."""
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(text, _payload_schema(StructType([])), DECODE_OPTIONS)
-    return (text.isNotNull() & F.ltrim(text).startswith("{")
-            & parsed.isNotNull() & parsed[_CORRUPT].isNull())
+    return _parsed_object(text, F.from_json(text, _payload_schema(StructType([])), DECODE_OPTIONS))
 
 
 def decode_payments(messages: DataFrame, fields: StructType = PAYMENT_FIELDS,
@@ -41,8 +44,7 @@ def decode_payments(messages: DataFrame, fields: StructType = PAYMENT_FIELDS,
     """
     text = F.col("value").cast("string")
     parsed = F.from_json(text, _payload_schema(fields), DECODE_OPTIONS)
-    ok = (text.isNotNull() & F.ltrim(text).startswith("{")
-          & parsed.isNotNull() & parsed[_CORRUPT].isNull())
+    ok = _parsed_object(text, parsed)
     cols = [F.when(ok, parsed[f.name]).alias(f.name) for f in fields.fields]
     return messages.select(*keep, *cols, ok.alias("valid_json"))
 

@@ -59,13 +59,16 @@ def vocabulary_labels(vocab: DataFrame, columns: list[str] = CATEGORICAL) -> dic
 
 
 def fit_preprocessor(df: DataFrame, labels: dict[str, list[str]] | None = None,
-                     columns: list[str] = CATEGORICAL, numeric: list[str] = NUMERIC) -> PipelineModel:
+                     columns: list[str] = CATEGORICAL, numeric: list[str] = NUMERIC,
+                     handle_invalid: str = "keep") -> PipelineModel:
     """Fits indexing, one-hot encoding and assembly as one reusable model.
 
-    The vocabulary is counted on ``df`` (unless ``labels`` are given). An
-    unseen or NULL value gets the spare index k, which the encoder's
-    dropped last slot turns into an all-zero block, so new merchants never
-    fail a stream. Each block has one slot per known value.
+    The vocabulary is counted on ``df`` (unless ``labels`` are given).
+    With ``handle_invalid="keep"`` an unseen or NULL value gets the spare
+    index k, which the encoder's dropped last slot turns into an all-zero
+    block, so new merchants never fail a stream; each block has one slot
+    per known value. ``"error"`` is the stricter original behaviour: k - 1
+    slots (the last value is all zeros) and an unseen value fails the job.
     """
     if labels is None:
         labels = vocabulary_labels(vocabulary(df, columns), columns)
@@ -73,7 +76,7 @@ def fit_preprocessor(df: DataFrame, labels: dict[str, list[str]] | None = None,
         if not labels.get(c):
             raise ValueError(f"cannot encode column {c!r}: it has no values")
     indexers = [StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=f"{c}_idx",
-                                               handleInvalid="keep") for c in columns]
+                                               handleInvalid=handle_invalid) for c in columns]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in columns],
                             outputCols=[f"{c}_ohe" for c in columns], dropLast=True)
     assembler = VectorAssembler(inputCols=[f"{c}_ohe" for c in columns] + numeric,
@@ -87,7 +90,8 @@ def _indexers(preprocessor: PipelineModel) -> list[StringIndexerModel]:
 
 def block_sizes(preprocessor: PipelineModel) -> list[int]:
     """Number of one-hot slots of each categorical block."""
-    return [len(s.labelsArray[0]) for s in _indexers(preprocessor)]
+    drop = 1 if any(s.getHandleInvalid() == "error" for s in _indexers(preprocessor)) else 0
+    return [len(s.labelsArray[0]) - drop for s in _indexers(preprocessor)]
 
 
 ENTRY_TYPE = ArrayType(StructType([StructField("position", IntegerType()),

@@ -25,35 +25,38 @@ def _cells(confusion: DataFrame) -> dict[tuple[float, float], int]:
 def class_metrics(confusion: DataFrame) -> dict[str, float]:
     """Precision, recall and F1 per class, and the class-size-weighted F1.
 
-    Keys: ``precision_<c>``, ``recall_<c>``, ``f1_<c>`` for c in 0 and 1,
-    and ``f1_score``. Precision of a class never predicted is 0.0; recall
-    of a class with no rows is missing (asking for it raises).
+    Keys: ``precision_<c>`` and, for classes with rows, ``recall_<c>`` and
+    ``f1_<c>``, for c in 0 and 1; ``f1_score`` weights the F1 of every
+    label present by its share of rows; ``n`` counts the rows. Precision of
+    a class never predicted is 0.0; recall of a class without rows is left
+    out (asking for it raises).
     """
-    cells = _cells(confusion)
-    total = sum(n for (lab, _), n in cells.items() if lab is not None)
-    out: dict[str, float] = {}
-    f1_weighted = 0.0
-    labels = sorted({lab for lab, _ in cells if lab is not None})
-    for c in (0.0, 1.0):
+    cells = {k: v for k, v in _cells(confusion).items() if k[0] is not None}
+    total = sum(cells.values())
+
+    def scores(c: float) -> tuple[float, float | None, int]:
         tp = cells.get((c, c), 0)
-        predicted = sum(n for (lab, p), n in cells.items() if p == c and lab is not None)
+        predicted = sum(n for (_, p), n in cells.items() if p == c)
         actual = sum(n for (lab, _), n in cells.items() if lab == c)
         precision = tp / predicted if predicted else 0.0
+        recall = tp / actual if actual else None
+        return precision, recall, actual
+
+    def f1(p: float, r: float) -> float:
+        return 2 * p * r / (p + r) if p + r else 0.0
+
+    out: dict[str, float] = {"n": total}
+    for c in (0.0, 1.0):
+        precision, recall, _ = scores(c)
         out[f"precision_{int(c)}"] = precision
-        if actual:
-            recall = tp / actual
+        if recall is not None:
             out[f"recall_{int(c)}"] = recall
-            f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
-            out[f"f1_{int(c)}"] = f1
-    for c in labels:
-        actual = sum(n for (lab, _), n in cells.items() if lab == c)
-        tp = cells.get((c, c), 0)
-        predicted = sum(n for (lab, p), n in cells.items() if p == c and lab is not None)
-        precision = tp / predicted if predicted else 0.0
-        recall = tp / actual if actual else 0.0
-        f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
-        f1_weighted += f1 * actual / total if total else 0.0
-    out["f1_score"] = f1_weighted
+            out[f"f1_{int(c)}"] = f1(precision, recall)
+    weighted = 0.0
+    for c in sorted({lab for lab, _ in cells}):
+        precision, recall, actual = scores(c)
+        weighted += f1(precision, recall or 0.0) * actual / total
+    out["f1_score"] = weighted
     return out
 
 

@@ -82,7 +82,6 @@ HOLDOUT_PROJECTION = ["category", "merchant", "distance", "amt", "age", "is_frau
 def holdout_except(spark: SparkSession, folder: str) -> DataFrame:
     """All projected rows except, distinctly, any equal to a training row."""
     rows = training_input(spark, folder)
-    train = sampling.stratified_train_sample(rows, fractions={0: 0.7, 1: 0.7})
     train = rows.filter(sampling.in_training_hash("trans_num"))
     return sampling.holdout_except(rows.select(*HOLDOUT_PROJECTION), train.select(*HOLDOUT_PROJECTION))
 

@@ -72,7 +72,7 @@ def evaluate(scored: DataFrame) -> dict[str, float]:
             "f1_score": m["f1_score"],
             "fraud_precision": m["precision_1"],
             "fraud_recall": metrics.require_recall(m, 1),
-            "n_test": scored.count(),
+            "n_test": m["n"],
         }
     finally:
         scored.unpersist()
@@ -91,7 +91,7 @@ def training_job(spark: SparkSession, fraud: DataFrame, non_fraud: DataFrame, ru
     try:
         forest = fit(prepared, partitions)
         run.update(evaluate(holdout_scores(prepared, prepared.preprocessor, forest)))
-        run["n_train"] = prepared.train.count()
+        run["n_train"] = prepared.counts[0] - run["n_test"]
         if origins is None:
             run["n_model_rows"] = prepared.valid.filter(F.col("origin") == "model").count()
         runs = RunStore(spark, run_root)

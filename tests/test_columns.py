@@ -77,3 +77,25 @@ def test_decode_handles_odd_payloads(spark):
     assert rows[2].cc_num != "4000000017070834"
     assert [r.valid_json for r in rows] == [True, True, True, False, False, False]
     assert all(r.cc_num is None and r.first is None for r in rows[3:])
+
+
+def test_csv_files_bind_by_position(spark, tmp_path):
+    from cardwatch.sources.tables import read_customer_file, read_history
+
+    # Made-up rows: a quoted comma, an offset birth date, a short row and
+    # text where a number belongs.
+    (tmp_path / "customers.csv").write_text(
+        "cc_num,first,last,gender,street,city,state,zip,lat,long,job,dob\n"
+        '1,A,B,F,1 Main St,Town,VT,0501,40.5,-70.25,"Nurse, retail",1958-10-12T00:00:00.000+05:30\n'
+        "2,C,D,M,2 Main St,Town,VT,05010,abc,-70.25,Clerk,1960-01-01T00:00:00.000+05:30\n"
+        "3,E,F\n")
+    rows = {r.cc_num: r for r in read_customer_file(spark, str(tmp_path / "customers.csv"), fmt="csv").collect()}
+    assert rows["1"].job == "Nurse, retail" and rows["1"].zip == "0501"
+    assert rows["1"].dob == dt.datetime(1958, 10, 11, 18, 30)
+    assert rows["2"].lat is None and rows["2"].long == -70.25
+    assert rows["3"].first == "E" and rows["3"].dob is None
+    (tmp_path / "history.csv").write_text(
+        "cc_num,first,last,trans_num,trans_date,trans_time,unix_time,category,merchant,amt,merch_lat,merch_long,is_fraud\n"
+        "1,A,B,T1,2024-01-02T00:00:00.000+05:30,10:11:12,1704190272,fuel,\"Shop, Inc\",12.5,40.1,-70.2,0\n")
+    h = read_history(spark, str(tmp_path / "history.csv"), fmt="csv").first()
+    assert h.merchant == "Shop, Inc" and h.amt == 12.5 and h.is_fraud == 0.0 and h.trans_time == "10:11:12"

@@ -101,3 +101,16 @@ def test_ordered_index_spreads_groups_over_partitions(spark):
         mine = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[1], r[2]))
         want = {r[2]: i for i, r in enumerate(mine)}
         assert {r.value: r.idx for r in got if r.g == g} == want
+
+
+def test_strict_encoding_drops_the_last_slot_and_rejects_unseen(spark):
+    fit_rows = spark.createDataFrame([("b", "x", 1.0, 2.0, 3), ("a", "x", 1.0, 2.0, 3), ("c", "y", 1.0, 2.0, 3),
+                                      ("c", "y", 1.0, 2.0, 3)],
+                                     "category string, merchant string, distance double, amt double, age int")
+    pre = features.fit_preprocessor(fit_rows, handle_invalid="error")
+    vecs = [list(r[0]) for r in pre.transform(fit_rows).select(vector_to_array("features")).collect()]
+    assert vecs[0][:2] == [0.0, 0.0] and vecs[2][:2] == [1.0, 0.0] and vecs[1][:2] == [0.0, 1.0]
+    unseen = spark.createDataFrame([("zzz", "x", 1.0, 2.0, 3)],
+                                   "category string, merchant string, distance double, amt double, age int")
+    with pytest.raises(Exception):
+        pre.transform(unseen).collect()
