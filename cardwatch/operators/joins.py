@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension up to this many rows is shipped to every task; beyond it the
-# join shuffles both sides on the key, and adaptive execution splits a
-# very busy card's partition.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A dimension up to this many rows is shipped to every executor; the card
+# dimension is four narrow columns (about 100 bytes a row in the hash
+# relation), so this caps a broadcast near 100 MB. Beyond it the join
+# shuffles both sides on the key, and adaptive execution splits a very
+# busy card's partition.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, on: str | Sequence[str],

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-DEFAULT_TIMEOUT_S = 600
+DEFAULT_TIMEOUT_S = None
 
 
-def run_available(query_writer, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S,
+def run_available(query_writer, checkpoint: str, timeout_s: int | None = DEFAULT_TIMEOUT_S,
                   trigger: dict | None = None):
     """Start a stream writer on ``checkpoint`` and wait until it has read
     everything available (or forever, for ``trigger=None`` on a live topic).
@@ -25,7 +25,7 @@ def run_available(query_writer, checkpoint: str, timeout_s: int = DEFAULT_TIMEOU
     query = query_writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if not trigger.get("availableNow") and not trigger.get("once"):
         return query
-    finished = query.awaitTermination(timeout_s)
+    finished = query.awaitTermination(timeout_s) if timeout_s else (query.awaitTermination() or True)
     if not finished:
         query.stop()
         raise TimeoutError(f"stream on {checkpoint} did not finish within {timeout_s}s")
