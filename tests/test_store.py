@@ -55,6 +55,11 @@ def test_load_twice_changes_nothing(spark, odd):
     assert w1 == w2
     assert spark_rows(etl.read_keyed_payments(spark, wd)) == first
     assert spark.read.parquet(f"{wd}/transactions").count() == files_before
+    from cardwatch.sources.store import read_customer_store
+    customers = spark_rows(read_customer_store(spark, f"{wd}/customers"))
+    etl.etl_job(spark, c, h, wd, as_of="2025-01-01")
+    assert spark_rows(read_customer_store(spark, f"{wd}/customers")) == customers
+    assert len(customers[1]) == spark.read.parquet(c).select("cc_num").distinct().count()
     rejects = spark.read.parquet(f"{wd}/rejects")
     assert rejects.filter(F.col("reason") == "bad_time").count() > 0
 

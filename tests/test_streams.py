@@ -95,3 +95,40 @@ def test_decoded_stream_matches_batch_decode(spark, odd):
     known = spark.read.parquet(inputs.table_path(odd, "cardholders")).select("cc_num")
     floats = streamed.filter(F.col("cc_num").rlike("[.E]"))
     assert floats.join(known, "cc_num").count() == 0
+
+
+class _FailAfterWrite(ScoringSink):
+    """A sink that stops the query once, after its store write and before the batch commits."""
+
+    failed = False
+
+    def __call__(self, batch, batch_id):
+        super().__call__(batch, batch_id)
+        if not _FailAfterWrite.failed:
+            _FailAfterWrite.failed = True
+            raise RuntimeError("made-up failure for the test, after the store write")
+
+
+def test_failure_after_write_then_restart_stores_each_message_once(spark, sf001):
+    import pytest
+
+    from cardwatch.sources.topic import read_topic_stream
+    from cardwatch.streaming import runner
+
+    wd = work_dir(spark, "test-crash")
+    ck, wh = f"{wd}/ck", f"{wd}/wh"
+    write_id = runner.checkpoint_write_id(spark, ck)
+    dim = DimensionSource(customer_loader(spark, inputs.table_path(sf001, "cardholders"), "2025-01-01"))
+
+    def stream():
+        return msg.decoded(read_topic_stream(spark, inputs.messages_path(sf001)))
+
+    with pytest.raises(Exception, match="made-up failure"):
+        runner.for_each_batch(stream(), _FailAfterWrite(wh, write_id, rule_predictor(), dim), ck)
+    assert runner.checkpoint_write_id(spark, ck) == write_id
+    runner.for_each_batch(stream(), ScoringSink(wh, write_id, rule_predictor(), dim), ck)
+    stored = spark.read.parquet(f"{wh}/transactions")
+    expected = msg.scorable(msg.enriched(msg.decoded(read_messages(spark, inputs.messages_path(sf001))),
+                                         inputs.dimension(spark, sf001))).count()
+    assert stored.count() == expected
+    assert stored.select("partition", "offset").distinct().count() == expected
