@@ -207,3 +207,15 @@ SAME_SECOND_SQL = (
     "FROM r WHERE cc_num IS NOT NULL AND trans_time IS NOT NULL GROUP BY cc_num, trans_time "
     "HAVING count(DISTINCT trans_num) >= 2"
 )
+
+
+def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows set aside by the load (history) and by the scoring stream (messages), counted by reason."""
+    from cardwatch.streaming import messages as msg
+    from cardwatch.sources.tables import read_messages
+
+    history = quarantine_rejects(spark, folder).select(F.lit("history").alias("source"), "reason")
+    decoded = msg.decoded(read_messages(spark, inputs.messages_path(folder)))
+    stream = msg.rejects(decoded, inputs.dimension(spark, folder), dim_rows=inputs.customer_rows(spark, folder))
+    both = history.unionByName(stream.select(F.lit("messages").alias("source"), "reason"))
+    return both.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n"))

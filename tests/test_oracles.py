@@ -51,6 +51,7 @@ CASES = [
     (streams.stream_rejects, streams.MESSAGE_REJECTS_SQL),
     (streams.one_hot_encode, streams.MESSAGE_SLOTS_SQL),
     (streams.stream_dual_sink, streams.RULE_SCORED_MESSAGES_SQL),
+    (ingest.rejects_by_reason, streams.REJECTS_BY_REASON_SQL),
 ]
 
 
