@@ -33,9 +33,8 @@ def test_one_hot_has_a_slot_per_value_and_zero_for_unseen(spark):
 
 @pytest.fixture(scope="module")
 def trained(spark, sf001):
-    root = work_dir(spark, "test-runs")
-    run = training.training_job(spark, *training.inputs.stores(spark, sf001), run_root=root)
-    return root, run
+    root = training.trained_run_root(spark, sf001)
+    return root, RunStore(spark, root).latest()
 
 
 def test_training_run_is_recorded_after_models(spark, trained):
