@@ -67,8 +67,8 @@ def fit_preprocessor(df: DataFrame, labels: dict[str, list[str]] | None = None,
     With ``handle_invalid="keep"`` an unseen or NULL value gets the spare
     index k, which the encoder's dropped last slot turns into an all-zero
     block, so new merchants never fail a stream; each block has one slot
-    per known value. ``"error"`` is the stricter original behaviour: k - 1
-    slots (the last value is all zeros) and an unseen value fails the job.
+    per known value. ``"error"`` is the strict mode: k - 1 slots (the
+    last value is all zeros) and an unseen value fails the job.
     """
     if labels is None:
         labels = vocabulary_labels(vocabulary(df, columns), columns)
