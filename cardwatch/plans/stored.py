@@ -162,8 +162,9 @@ def latest_run(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB statements of what the reports above return, over views named
 # after the input tables. They serve as independent checks in the tests.
 
-_STORE_COLS = ("cc_num, trans_time, trans_num, category, merchant, amt, merch_lat, merch_long, "
-               "distance, age, is_fraud, origin, write_id, batch_id")
+# Stored times are instants; they are returned as plain UTC timestamps.
+_STORE_COLS = ("cc_num, timezone('UTC', trans_time) AS trans_time, trans_num, category, merchant, amt, merch_lat, "
+               "merch_long, distance, age, is_fraud, origin, write_id, batch_id")
 _KEYED = (
     "SELECT '{src}' AS source, {cols} FROM {table} WHERE cc_num IS NOT NULL AND trans_time IS NOT NULL {extra} "
     "QUALIFY row_number() OVER (PARTITION BY cc_num, trans_time ORDER BY write_id DESC NULLS LAST, "
@@ -294,7 +295,8 @@ VOCABULARY_SQL = (
 )
 
 LATEST_RUN_SQL = (
-    "SELECT experiment, run_id, run_name, status, started_at, preprocessor_uri, model_uri FROM model_runs "
+    "SELECT experiment, run_id, run_name, status, timezone('UTC', started_at) AS started_at, preprocessor_uri, "
+    "model_uri FROM model_runs "
     "QUALIFY row_number() OVER (PARTITION BY experiment ORDER BY started_at DESC, run_id) = 1"
 )
 

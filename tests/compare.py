@@ -13,9 +13,9 @@ TABLES = ["cardholders", "card_transactions", "txn_messages", "fraud_transaction
           "non_fraud_transactions", "model_runs"]
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
+def duck(folder: str, time_zone: str = "UTC") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
