@@ -25,6 +25,7 @@ class Prepared:
     test: DataFrame
     preprocessor: PipelineModel
     counts: tuple[int, int]
+    rejects: DataFrame
 
     def release(self) -> None:
         self.valid.unpersist()
@@ -46,7 +47,8 @@ def prepare(fraud: DataFrame, non_fraud: DataFrame, origins=("label",),
     counts = (c["n"], c["n_fraud"])
     weighted = weights.class_weights(valid, counts=counts).withColumn("label", F.col("is_fraud"))
     in_train = sampling.in_training_hash("trans_num", fraction, seed)
-    return Prepared(valid, weighted.filter(in_train), weighted.filter(~in_train), preprocessor, counts)
+    return Prepared(valid, weighted.filter(in_train), weighted.filter(~in_train), preprocessor, counts,
+                    features.feature_rejects(rows))
 
 
 def fit(prepared: Prepared, partitions: int | None = None) -> PipelineModel:
@@ -83,7 +85,8 @@ def training_job(spark: SparkSession, fraud: DataFrame, non_fraud: DataFrame, ru
     """Train, evaluate on the hold-out, save both models, then record the run.
 
     The run row is appended only after both models are saved, so a reader
-    never sees a run whose models are missing.
+    never sees a run whose models are missing. Rows set aside for missing
+    or NaN features are kept under ``<run_root>/rejects/run_id=<id>``.
     """
     configure(spark)
     run = new_run(experiment)
@@ -95,6 +98,7 @@ def training_job(spark: SparkSession, fraud: DataFrame, non_fraud: DataFrame, ru
         if origins is None:
             run["n_model_rows"] = prepared.valid.filter(F.col("origin") == "model").count()
         runs = RunStore(spark, run_root)
+        prepared.rejects.write.mode("append").parquet(f"{run_root.rstrip('/')}/rejects/run_id={run['run_id']}")
         run["preprocessor_uri"], run["model_uri"] = runs.save_models(run["run_id"], prepared.preprocessor, forest)
         run["ended_at"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         runs.append(run)

@@ -113,3 +113,12 @@ def test_strict_encoding_drops_the_last_slot_and_rejects_unseen(spark):
                                    "category string, merchant string, distance double, amt double, age int")
     with pytest.raises(Exception):
         pre.transform(unseen).collect()
+
+
+def test_training_keeps_its_rejects(spark, trained):
+    root, run = trained
+    rejects = spark.read.parquet(f"{root}/rejects")
+    assert rejects.filter(F.col("run_id") == run["run_id"]).count() > 0
+    bad = rejects.filter(F.col("age").isNotNull() & ~F.isnan("amt") & F.col("amt").isNotNull()
+                         & ~F.isnan("distance") & F.col("distance").isNotNull())
+    assert bad.count() == 0
