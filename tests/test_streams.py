@@ -132,3 +132,21 @@ def test_failure_after_write_then_restart_stores_each_message_once(spark, sf001)
                                          inputs.dimension(spark, sf001))).count()
     assert stored.count() == expected
     assert stored.select("partition", "offset").distinct().count() == expected
+
+
+def test_dimension_reloads_only_when_files_change(spark, sf001):
+    calls = []
+    versions = iter([1, 1, 2])
+
+    def loader():
+        calls.append(1)
+        return inputs.dimension(spark, sf001)
+
+    snapshots = f"{work_dir(spark, 'test-dimension')}/snapshots"
+    source = DimensionSource(loader, refresh=True, version=lambda: next(versions), snapshot_root=snapshots)
+    first, rows = source.get()
+    assert rows == inputs.dimension(spark, sf001).count()
+    source.get()
+    assert len(calls) == 1
+    source.get()
+    assert len(calls) == 2
