@@ -38,22 +38,41 @@ def read_topic_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.options(**options).load(path)
 
 
-def message_rows(df: DataFrame, topic: str = "transactions", partitions: int = 6) -> DataFrame:
+def message_rows(df: DataFrame, topic: str = "transactions", partitions: int = 6,
+                 last_offsets: DataFrame | None = None) -> DataFrame:
     """Messages for payment rows: one unkeyed JSON value per row.
 
     Text fields travel as JSON strings and numbers as numbers; NULL fields
     are left out. Each message gets a partition and an offset that is
-    unique and increasing within the partition, as a producer would see.
+    unique and increasing within the partition, as a producer would see;
+    ``last_offsets`` (``partition, last_offset``, one row per partition)
+    makes the new offsets continue after messages already in the topic.
     """
     cols = [c for c in LABELLED_PAYMENT_SCHEMA.fieldNames() if c in df.columns]
-    enc = encode_json(df, cols)
-    return enc.select(
+    enc = encode_json(df, cols).select(
         "value",
         F.lit(topic).alias("topic"),
         F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        F.monotonically_increasing_id().alias("_seq"),
         F.current_timestamp().alias("timestamp"),
     )
+    if last_offsets is None:
+        return enc.select("value", "topic", "partition", F.col("_seq").alias("offset"), "timestamp")
+    # One row per topic partition: a bounded table, safe to broadcast.
+    enc = enc.join(F.broadcast(last_offsets), "partition", "left")
+    offset = F.coalesce(F.col("last_offset"), F.lit(-1)) + 1 + F.col("_seq")
+    return enc.select("value", "topic", "partition", offset.alias("offset"), "timestamp")
+
+
+def last_offsets(spark: SparkSession, path: str) -> DataFrame | None:
+    """The last offset of each partition of a topic folder, or None if it has no messages yet."""
+    try:
+        messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None
+    return messages.groupBy("partition").agg(F.max("offset").alias("last_offset"))
 
 
 def publish(df: DataFrame, target: str, topic: str = "transactions", fmt: str = "parquet",
@@ -68,4 +87,6 @@ def publish(df: DataFrame, target: str, topic: str = "transactions", fmt: str =
         (encode_json(df).withColumn("topic", F.lit(topic))
             .write.format("kafka").options(**(options or {})).save())
         return
-    message_rows(df, topic, partitions).write.mode("append").format(fmt).save(target)
+    spark = df.sparkSession
+    existing = last_offsets(spark, target) if fmt == "parquet" else None
+    message_rows(df, topic, partitions, existing).write.mode("append").format(fmt).save(target)

@@ -150,3 +150,13 @@ def test_dimension_reloads_only_when_files_change(spark, sf001):
     assert len(calls) == 1
     source.get()
     assert len(calls) == 2
+
+
+def test_second_publish_continues_the_offsets(spark, odd):
+    topic = f"{work_dir(spark, 'test-topic-twice')}/t"
+    hist = read_history(spark, inputs.table_path(odd, "card_transactions"))
+    publish(hist, topic)
+    publish(hist.limit(500), topic)
+    msgs = spark.read.parquet(topic)
+    assert msgs.count() == hist.count() + 500
+    assert msgs.select("partition", "offset").distinct().count() == msgs.count()
