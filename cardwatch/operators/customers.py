@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import customer_age
 from cardwatch.operators.keyed import last_in_file_order
