@@ -50,16 +50,10 @@ def shared_root(spark: SparkSession) -> str:
     Uses the cluster's ``spark.checkpoint.dir``. Only when it is unset (a
     local run) is a fresh temporary folder created and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="cardwatch-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cardwatch-"))
+    return (configured or spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
