@@ -20,3 +20,16 @@ def test_history_scan_reads_only_needed_columns(spark, sf001):
     assert scan, plan
     assert "first" not in scan[0].split("ReadSchema")[1]
     assert "unix_time" not in scan[0].split("ReadSchema")[1]
+
+
+def test_large_dimension_is_joined_without_a_broadcast_hint(spark, sf001):
+    from cardwatch.operators.enrich import processed_transactions
+    from cardwatch.plans import inputs
+    from tests.compare import spark_rows
+
+    history, dim = inputs.history(spark, sf001), inputs.dimension(spark, sf001)
+    hinted = processed_transactions(history, dim)
+    shuffled = processed_transactions(history, dim, max_broadcast_rows=0)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in shuffled._jdf.queryExecution().analyzed().toString().lower()
+    assert spark_rows(shuffled) == spark_rows(hinted)
