@@ -75,15 +75,18 @@ def card_history(keyed: DataFrame) -> DataFrame:
     """
     rows = (keyed.select("cc_num", "trans_time", "trans_num", "source")
                  .withColumn("_day", F.to_date("trans_time")))
-    in_day = Window.partitionBy("cc_num", "_day").orderBy(
-        F.col("trans_time").desc(), F.col("trans_num").asc(), F.col("source").asc())
-    ranked = rows.withColumn("_rank_in_day", F.row_number().over(in_day))
-    # Derived from the ranked rows, so both uses share one shuffle.
-    per_day = ranked.groupBy("cc_num", "_day").agg(F.max("_rank_in_day").alias("_n"))
+    day = Window.partitionBy("cc_num", "_day")
+    in_day = day.orderBy(F.col("trans_time").desc(), F.col("trans_num").asc(), F.col("source").asc())
+    # The rank and the day's row count come from one window, and the per-day
+    # table is taken from the first row of each day, so both uses share the
+    # same shuffle of the keyed rows.
+    ranked = (rows.withColumn("_rank_in_day", F.row_number().over(in_day))
+                  .withColumn("_n_day", F.count(F.lit(1)).over(day)))
     later_days = Window.partitionBy("cc_num").orderBy(F.col("_day").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = per_day.select("cc_num", "_day",
-                             F.coalesce(F.sum("_n").over(later_days), F.lit(0)).alias("_before"))
+    offsets = (ranked.filter(F.col("_rank_in_day") == 1)
+                     .select("cc_num", "_day",
+                             F.coalesce(F.sum("_n_day").over(later_days), F.lit(0)).alias("_before")))
     return (ranked.join(offsets, ["cc_num", "_day"])
             .select("cc_num", (F.col("_before") + F.col("_rank_in_day")).cast("int").alias("recency_rank"),
                     "trans_time", "trans_num", "source"))
