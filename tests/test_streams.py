@@ -160,3 +160,19 @@ def test_second_publish_continues_the_offsets(spark, odd):
     msgs = spark.read.parquet(topic)
     assert msgs.count() == hist.count() + 500
     assert msgs.select("partition", "offset").distinct().count() == msgs.count()
+
+
+def test_rate_limited_stream_spreads_over_batches(spark, sf001):
+    from cardwatch.streaming.scoring import run_scoring, written_by
+
+    wd = work_dir(spark, "test-rate")
+    m = read_messages(spark, inputs.messages_path(sf001))
+    m.repartition(3, "partition").write.parquet(f"{wd}/topic")
+    write_id = run_scoring(spark, f"{wd}/topic", inputs.table_path(sf001, "cardholders"), f"{wd}/wh",
+                           f"{wd}/ck", rule_predictor(), as_of="2025-01-01",
+                           topic_options={"maxFilesPerTrigger": 1})
+    out = written_by(spark, f"{wd}/wh", write_id)
+    expected = msg.scorable(msg.enriched(msg.decoded(m), inputs.dimension(spark, sf001))).count()
+    assert out.select("batch_id").distinct().count() >= 2
+    assert out.count() == expected
+    assert out.select("partition", "offset").distinct().count() == expected
