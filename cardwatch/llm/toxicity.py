@@ -28,7 +28,7 @@ SHARED_TEXTS = 5.0
 #: Log ratios up to this size are the noise of ordinary words and count as none.
 NEUTRAL = 2.5
 #: Labelled texts of each class that the model is fitted on, about.
-MAX_TEXTS_PER_CLASS = 6_000
+MAX_TEXTS_PER_CLASS = 2_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _START, _END = 1, 2
 
@@ -85,8 +85,8 @@ def _spelling(w: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _tails(spelt: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """For each byte after a start mark: itself and the ORDER - 1 before it, as numbers; 0 before the word."""
-    place = np.arange(len(spelt)) - np.repeat(bounds[:-1], np.diff(bounds))
-    code = np.concatenate((np.zeros(ORDER, np.uint64), spelt.astype(np.uint64)))
+    place = (np.arange(len(spelt)) - np.repeat(bounds[:-1], np.diff(bounds))).astype(np.int32)
+    code = np.concatenate((np.zeros(ORDER, np.uint8), spelt))
     real = np.flatnonzero(place > 0)
     place = place[real]
     return [code[real + ORDER - back] * (place >= back) for back in range(ORDER)]
@@ -137,6 +137,7 @@ def fit_counts(vocabulary: list[str], toxic: np.ndarray, ordinary: np.ndarray) -
     gram, context = _ngrams(tails)
     grams, first, back = np.unique(gram, return_index=True, return_inverse=True)
     contexts, of = np.unique(context[first], return_inverse=True)
+    del gram, context
 
     def counted(count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         n = np.bincount(back, np.repeat(count, np.diff(bounds) - 1), len(grams))
