@@ -166,19 +166,20 @@ def fit_curve(evidence: np.ndarray, label: np.ndarray, weight: np.ndarray, ridge
     return beta / scale
 
 
-def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
                  max_texts_per_class: int = MAX_TEXTS_PER_CLASS) -> ToxicityModel:
     """Fit on a hash sample of about max_texts_per_class labelled texts of each class.
 
-    Rows without a label of 0 or 1 or without text are left out. With no labelled rows every text
-    scores 0.5 or less. What reaches Spark's driver is the sample's vocabulary and its evidence.
+    labels holds the key and the label; rows without a label of 0 or 1 or without text are left out. With
+    no labelled rows every text scores 0.5. The sample's labels are bounded, so they are broadcast and no text moves. What reaches Spark's driver is the sample's vocabulary and its evidence.
     """
-    rows = (labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-            .where("label in (0, 1) and text is not null"))
+    rows = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     part = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1_000_000.0
     share = [min(1.0, max_texts_per_class / max(sizes.get(x, 0), 1)) for x in (0, 1)]
-    sample = rows.where(part < F.when(F.col("label") == 1, share[1]).otherwise(share[0])).withColumn("fits_curve", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(4)) == 0)
+    chosen = rows.where(part < F.when(F.col("label") == 1, share[1]).otherwise(share[0]))
+    sample = (documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
+              .join(F.broadcast(chosen), "key").withColumn("fits_curve", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(4)) == 0))
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
                                           F.lit("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"), F.lit(0))))
     counts = (sample.where("not fits_curve").select("label", word.alias("word"))
@@ -223,15 +224,15 @@ def remove_toxic(documents: DataFrame, model: ToxicityModel, text: str = "text",
     return keep_texts(documents, text, keep)
 
 
-def training_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Labelled documents outside the held-out fifth."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").where(fold("doc_id", 5) != 0)
-    return spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").join(labels, "doc_id")
+def learnt_toxicity(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The model of the documents' labels outside the held-out fifth."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(fold("doc_id", 5) != 0)
+    return fit_toxicity(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether a fifth of the labels, held out, includes it."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    scored = score_toxicity(documents, fit_toxicity(training_rows(spark, sf_dir)))
+    scored = score_toxicity(documents, learnt_toxicity(spark, sf_dir))
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
