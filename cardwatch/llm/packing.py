@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,14 +53,16 @@ class WordTokens:
             if len(self.pool) > _MAX_POOL:
                 self.forget()
             distinct, at, back = np.unique(w.hashes, return_index=True, return_inverse=True)
-            new = ~np.isin(distinct, self.keys, assume_unique=True)
+            spot = np.searchsorted(self.keys, distinct)
+            new = np.append(self.keys, np.uint64(0))[spot] != distinct if len(self.keys) else np.ones(len(distinct), bool)
+            new |= spot == len(self.keys)
             if new.any():
-                found = [x.ids for x in self.tokenizer.encode_batch([w.word(i).decode() for i in at[new]], add_special_tokens=False)]
+                found = [x.ids for x in self.tokenizer.encode_batch([w.word(i).decode() for i in at[new].tolist()], add_special_tokens=False)]
                 size = np.array([len(x) for x in found], np.int64)
                 first = len(self.pool) + np.cumsum(size) - size
-                self.pool = np.concatenate([self.pool, np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))])
-                order = np.argsort(keys := np.concatenate([self.keys, distinct[new]]), kind="stable")
-                self.keys, self.first, self.size = keys[order], np.concatenate([self.first, first])[order], np.concatenate([self.size, size])[order]
+                self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))])
+                self.keys, self.first, self.size = (np.insert(old, spot[new], more) for old, more in (
+                    (self.keys, distinct[new]), (self.first, first), (self.size, size)))
             place = np.searchsorted(self.keys, distinct)[back]
             size = self.size[place]
             ends = np.concatenate(([0], np.cumsum(size)))

@@ -128,12 +128,12 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFram
     return documents.withColumn(text, F.when(F.col(text).rlike(r"[0-9@]"), joined).otherwise(F.col(text)))
 
 
-def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents with the personal numbers, dates and mail addresses in them replaced.
+def secret_key(spark: SparkSession) -> str:
+    """The setting spark.cardwatch.pseudonymKey, which production runs must set to a secret of their own."""
+    return spark.conf.get("spark.cardwatch.pseudonymKey", "cardwatch")
 
-    The secret key is the setting spark.cardwatch.pseudonymKey.
-    """
+
+def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with the personal numbers, dates and mail addresses in them replaced."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    key = spark.conf.get("spark.cardwatch.pseudonymKey", "cardwatch")
-    changed = pseudonymise(documents.select("doc_id", "text"), key)
-    return changed.select("doc_id", "text")
+    return pseudonymise(documents.select("doc_id", "text"), secret_key(spark))
