@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -71,13 +72,19 @@ class WordTokens:
                 yield ids[first:last]
 
 
+@lru_cache(maxsize=1)
+def worker_tokens(path: str) -> WordTokens:
+    """One memory of words for all tasks that a Python worker runs."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokens(path)
+
+
 def tokenised_pieces(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key, start, length, ids_crc32 and doc_tokens of each piece, with its place among its task's pieces of that length."""
     kind = documents.schema[key].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens, task, seen = WordTokens(tokenizer), TaskContext.get().partitionId(), np.zeros(WINDOW + 1, np.int64)
+        tokens, task, seen = worker_tokens(tokenizer), TaskContext.get().partitionId(), np.zeros(WINDOW + 1, np.int64)
         for batch in batches:
             rows: list[tuple] = []
             for i, ids in enumerate(tokens.texts(batch.column(1))):
