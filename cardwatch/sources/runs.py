@@ -27,9 +27,10 @@ class NoModelError(RuntimeError):
 
 
 def new_run(experiment: str = EXPERIMENT, started_at: dt.datetime | None = None) -> dict:
-    started_at = started_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    # The stored time keeps its zone, so it is right whatever zone the driver runs in.
+    started_at = started_at or dt.datetime.now(dt.timezone.utc)
     return {"run_id": uuid.uuid4().hex, "experiment": experiment,
-            "run_name": f"{RUN_NAME_PREFIX}{started_at}", "status": "FINISHED",
+            "run_name": f"{RUN_NAME_PREFIX}{started_at.replace(tzinfo=None)}", "status": "FINISHED",
             "started_at": started_at}
 
 

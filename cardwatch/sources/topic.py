@@ -9,8 +9,6 @@ file stream reads it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,13 @@ from cardwatch.functions.json import encode_json
 from cardwatch.schemas import LABELLED_PAYMENT_SCHEMA, MESSAGE_SCHEMA
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Asks the path's own file system, which need not be the driver's disk."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
 def read_topic_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                       options: dict | None = None) -> DataFrame:
     """Subscribe to the topic as a stream of ``value, topic, partition, offset, timestamp``.
@@ -31,7 +36,7 @@ def read_topic_stream(spark: SparkSession, path: str, fmt: str = "parquet",
         reader = spark.readStream.format("kafka").options(**options)
         return reader.load().select(*MESSAGE_SCHEMA.fieldNames())
     reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA)
-    if path.endswith(".parquet") and not os.path.isdir(path.replace("file:", "")):
+    if path.endswith(".parquet") and not _is_folder(spark, path):
         folder, name = path.rsplit("/", 1)
         options.setdefault("pathGlobFilter", name)
         path = folder

@@ -83,3 +83,13 @@ def test_class_weights_need_both_classes(spark, n_fraud):
     df = spark.createDataFrame([(0.0,)] * 5, "is_fraud double")
     with pytest.raises(MissingClassError, match="class 1"):
         class_weights(df)
+
+
+def test_load_ids_rise_and_reruns_reuse_them(spark, tmp_path):
+    older, newer = str(tmp_path / "older"), str(tmp_path / "newer")
+    for p in (older, newer):
+        spark.range(3).coalesce(1).write.parquet(p)
+    first = etl.load_write_id(spark, str(tmp_path / "wh"), [newer])
+    second = etl.load_write_id(spark, str(tmp_path / "wh"), [older])
+    assert second > first
+    assert etl.load_write_id(spark, str(tmp_path / "wh"), [newer]) == first
