@@ -132,6 +132,17 @@ def pair_counts(texts: DataFrame, text: str, known: np.ndarray, ids: np.ndarray)
     return texts.select(F.col(text).cast("string")).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, column: str, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values with the highest counts n, as many as the limit holds without parting equal counts, and their n."""
+    least, kept = 1 << 62, 0
+    for r in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        if kept + r["count"] > limit:
+            break
+        least, kept = r["n"], kept + r["count"]
+    found = counts.where(F.col("n") >= least).select(column, "n").toArrow()
+    return found[column].to_numpy(), found["n"].to_numpy()
+
+
 def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key, n_tokens, n_known, train_tokens, base_score and score (log10) of each text, learnt from the training rows.
 
@@ -140,17 +151,15 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
     spark = documents.sparkSession
     counts = settle(word_counts(training, text), "words")
     total, kinds = (int(x or 0) for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
-    top = counts.orderBy(F.desc("n"), "word").limit(1 << WORD_BITS).toPandas()
-    order = np.argsort(hashes := top["word"].to_numpy(np.int64).view(np.uint64))
-    known, ids, n_word = hashes[order], order.astype(np.int64), top["n"].to_numpy(np.int64)
+    hashes, n_word = most_frequent(counts, "word", 1 << WORD_BITS)
+    order = np.lexsort((hashes, -n_word))
+    hashes, n_word = hashes[order].view(np.uint64), n_word[order]
+    ids = np.argsort(hashes)
+    known = hashes[ids]
     pairs = settle(pair_counts(training, text, known, ids).where("n > 1"), "pairs")
-    least, kept = 1 << 62, 0
-    for r in pairs.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
-        if kept + r["count"] > MAX_PAIRS:
-            break
-        least, kept = r["n"], kept + r["count"]
-    seen = pairs.where(F.col("n") >= least).toPandas().sort_values("pair")
-    pair, n = seen["pair"].to_numpy(np.int64), seen["n"].to_numpy(np.int64)
+    pair, n = most_frequent(pairs, "pair", MAX_PAIRS)
+    order = np.argsort(pair)
+    pair, n = pair[order], n[order]
     before, after = pair >> WORD_BITS, pair & ((1 << WORD_BITS) - 1)
     own = (n - DISCOUNT) / n_word[before]
     back = 1 - np.bincount(before, own, len(n_word)) if len(n_word) else np.zeros(0)
