@@ -10,7 +10,7 @@ from cardwatch.functions.columns import (
     strict_timestamp,
     trans_day,
 )
-from cardwatch.functions.json import decode_payments, encode_json, is_json_object
+from cardwatch.functions.json import decode_payments, encode_json
 
 __all__ = [
     "TIMESTAMP_PATTERN",
@@ -23,5 +23,4 @@ __all__ = [
     "trans_day",
     "decode_payments",
     "encode_json",
-    "is_json_object",
 ]

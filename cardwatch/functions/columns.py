@@ -17,6 +17,7 @@ TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
 # The exported birth date layout, an ISO instant with an offset such as
 # 1958-10-12T00:00:00.000+05:30.
 DOB_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+DOB_FORM = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d\d:\d\d\z"
 
 # Mean earth radius in kilometres used by the distance feature.
 EARTH_RADIUS_KM = 6371.0
@@ -54,7 +55,7 @@ def parse_event_time(trans_date: str | Column = "trans_date",
 
 def parse_dob(dob: str | Column = "dob") -> Column:
     """The instant named by an exported birth date; NULL for any other form."""
-    return F.try_to_timestamp(_col(dob), F.lit(DOB_PATTERN))
+    return F.when(_col(dob).rlike(DOB_FORM), F.try_to_timestamp(_col(dob), F.lit(DOB_PATTERN)))
 
 
 def as_of_date(as_of: str | dt.date | None) -> Column:

@@ -3,6 +3,9 @@ class-size-weighted F1 and the area under the ROC curve."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +74,7 @@ def require_recall(metrics: dict[str, float], cls: int) -> float:
 def _bucket_bounds(scores: DataFrame, col: str, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
     cuts = scores.approxQuantile(col, probs, 1.0 / (4 * buckets)) if buckets > 1 else []
-    return sorted(set(c for c in cuts if c is not None))
+    return sorted(set(c for c in cuts if c is not None and math.isfinite(c)))
 
 
 def rank_auc(df: DataFrame, score: str = "score", label: str = "label",
@@ -103,10 +106,10 @@ def rank_auc(df: DataFrame, score: str = "score", label: str = "label",
         if buckets is None:
             buckets = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), k // 10000 + 1))
         bounds = _bucket_bounds(per_score, "s", buckets)
-        bucket = F.lit(0)
-        for b in bounds:
-            bucket = bucket + F.when(F.col("s") >= F.lit(b), 1).otherwise(0)
-        bucketed = per_score.withColumn("_b", bucket)
+        bucketed = per_score.withColumn("_b", F.lit(0.0))
+        if bounds:
+            bucketed = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="s", outputCol="_b",
+                                  handleInvalid="keep").transform(per_score)
         in_bucket = Window.partitionBy("_b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
         below = bucketed.withColumn("_neg_below", F.coalesce(F.sum("neg").over(in_bucket), F.lit(0)))
         bucket_totals = bucketed.groupBy("_b").agg(F.sum("neg").alias("_bneg"))
@@ -114,7 +117,7 @@ def rank_auc(df: DataFrame, score: str = "score", label: str = "label",
         earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         offsets = bucket_totals.select("_b", F.coalesce(F.sum("_bneg").over(earlier), F.lit(0)).alias("_off"))
         wins = (below.join(F.broadcast(offsets), "_b")
-                     .agg(F.sum(F.col("pos") * (F.col("_neg_below") + F.col("_off"))
+                     .agg(F.sum(F.col("pos").cast("double") * (F.col("_neg_below") + F.col("_off"))
                                 + F.col("pos") * F.col("neg") * F.lit(0.5)).alias("w"))
                      .first()["w"])
         return float(wins) / (float(n1) * float(n0))

@@ -85,9 +85,6 @@ def route_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.route_predictions(scored).select("store", "trans_num", "cc_num", "is_fraud")
 
 
-REJECT_REASONS = ["null_card", "unknown_card", "bad_time", "bad_label", "bad_number"]
-
-
 def reject_reasons(history: DataFrame, customers: DataFrame, customer_rows: int | None = None) -> DataFrame:
     """History rows that cannot be stored or trained on, with the first reason.
 

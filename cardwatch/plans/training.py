@@ -26,9 +26,10 @@ class Prepared:
     preprocessor: PipelineModel
     counts: tuple[int, int]
     rejects: DataFrame
+    cached: DataFrame
 
     def release(self) -> None:
-        self.valid.unpersist()
+        self.cached.unpersist()
 
 
 def prepare(fraud: DataFrame, non_fraud: DataFrame, origins=("label",),
@@ -40,15 +41,15 @@ def prepare(fraud: DataFrame, non_fraud: DataFrame, origins=("label",),
     over all valid rows, before the split; training rows are those whose
     ``trans_num`` hashes into the training share.
     """
-    rows = store.label_only_training_set(fraud, non_fraud, origins=origins)
-    valid = features.valid_rows(rows).persist()
+    rows = store.label_only_training_set(fraud, non_fraud, origins=origins).persist()
+    valid = features.valid_rows(rows)
     preprocessor = features.fit_preprocessor(valid)
     c = weights.class_counts(valid).first()
     counts = (c["n"], c["n_fraud"])
     weighted = weights.class_weights(valid, counts=counts).withColumn("label", F.col("is_fraud"))
     in_train = sampling.in_training_hash("trans_num", fraction, seed)
     return Prepared(valid, weighted.filter(in_train), weighted.filter(~in_train), preprocessor, counts,
-                    features.feature_rejects(rows))
+                    features.feature_rejects(rows), rows)
 
 
 def fit(prepared: Prepared, partitions: int | None = None) -> PipelineModel:
@@ -82,10 +83,10 @@ def evaluate(scored: DataFrame) -> dict[str, float]:
 
 def training_job(spark: SparkSession, fraud: DataFrame, non_fraud: DataFrame, run_root: str,
                  experiment: str = EXPERIMENT, origins=("label",), partitions: int | None = None) -> dict:
-    """Train, evaluate on the hold-out, save both models, then record the run.
+    """Train, save both models, evaluate on the hold-out, then record the run.
 
-    The run row is appended only after both models are saved, so a reader
-    never sees a run whose models are missing. Rows set aside for missing
+    The models are saved first, so a failed evaluation does not lose them,
+    and the run row comes last, so a reader never sees a run without models. Rows set aside for missing
     or NaN features are kept under ``<run_root>/rejects/run_id=<id>``.
     """
     configure(spark)
@@ -93,13 +94,13 @@ def training_job(spark: SparkSession, fraud: DataFrame, non_fraud: DataFrame, ru
     prepared = prepare(fraud, non_fraud, origins=origins)
     try:
         forest = fit(prepared, partitions)
+        runs = RunStore(spark, run_root)
+        run["preprocessor_uri"], run["model_uri"] = runs.save_models(run["run_id"], prepared.preprocessor, forest)
         run.update(evaluate(holdout_scores(prepared, prepared.preprocessor, forest)))
         run["n_train"] = prepared.counts[0] - run["n_test"]
         if origins is None:
             run["n_model_rows"] = prepared.valid.filter(F.col("origin") == "model").count()
-        runs = RunStore(spark, run_root)
         prepared.rejects.write.mode("append").parquet(f"{run_root.rstrip('/')}/rejects/run_id={run['run_id']}")
-        run["preprocessor_uri"], run["model_uri"] = runs.save_models(run["run_id"], prepared.preprocessor, forest)
         run["ended_at"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         runs.append(run)
         return run

@@ -47,10 +47,13 @@ def local_session(app_name: str = "cardwatch", cores: int | str = "*",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when it is unset (a
-    local run) is a fresh temporary folder created and registered.
+    Uses the cluster's ``spark.checkpoint.dir``. Only a local session may
+    leave it unset; a fresh temporary folder is then created and registered.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    local = spark.sparkContext.master.split("[")[0] == "local"
+    if not (configured or local or spark.sparkContext.getCheckpointDir()):
+        raise ValueError("set spark.checkpoint.dir to a folder that Spark's driver and executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cardwatch-"))
     return (configured or spark.sparkContext.getCheckpointDir()).rstrip("/")

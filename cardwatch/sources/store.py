@@ -1,32 +1,43 @@
 """Writers for the keyed stores.
 
-Rows are appended under ``write_id=<w>/batch_id=<b>`` partitions. A write
-replaces exactly its own partition (dynamic overwrite), so repeating a
-load or replaying a micro-batch rewrites the same rows instead of adding
-copies, and readers apply latest-per-key on top.
+Rows are appended under ``write_id=<w>/batch_id=<b>`` folders. A write
+replaces exactly its own folder, so repeating a load or replaying a
+micro-batch rewrites its rows instead of adding copies, and readers apply
+latest-per-key on top.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardwatch.operators.keyed import last_in_file_order, latest_per_key
 from cardwatch.schemas import CUSTOMER_SCHEMA, STORED_PAYMENT_SCHEMA
 
+WRITTEN_SCHEMA = (StructType(list(STORED_PAYMENT_SCHEMA.fields)).add("partition", "integer").add("offset", "long")
+                  .add("store", "string"))
+
 
 def write_partition(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 
 
-def payments_root(root: str) -> str:
-    return f"{root.rstrip('/')}/transactions"
+def replace_rows(df: DataFrame, path: str, ids: dict[str, int], by: tuple[str, ...] = ()) -> None:
+    """Write the whole result of one load or micro-batch, in a folder of its own named by its ids.
+
+    Everything an earlier attempt with the same ids wrote is replaced, also
+    when the new result is empty or falls in other ``by`` partitions.
+    """
+    folder = "/".join([path.rstrip("/"), *(f"{name}={int(value)}" for name, value in ids.items())])
+    (df.drop(*ids).write.mode("overwrite").option("partitionOverwriteMode", "static")
+       .partitionBy(*by).parquet(folder))
 
 
-def store_path(root: str, store: str) -> str:
-    """The folder of one store table (``fraud`` or ``non_fraud``) under a warehouse root."""
-    return f"{payments_root(root)}/store={store}"
+def payments_root(root: str) -> str:
+    return f"{root.rstrip('/')}/transactions"
 
 
 def write_payments(df: DataFrame, root: str, write_id: int, batch_id: int = 0,
@@ -34,17 +45,14 @@ def write_payments(df: DataFrame, root: str, write_id: int, batch_id: int = 0,
     """Append processed payments to both store tables in one write.
 
     ``df`` carries a ``store`` column naming the table of each row. The
-    rows land in ``store=<s>/write_id=<w>/batch_id=<b>`` partitions; only
-    those partitions are replaced, so a repeated write with the same ids
-    leaves the tables as they were. Rows must already be one per
-    ``(cc_num, trans_time)`` and store within the write; across writes the
-    key is applied on read.
+    rows land in ``write_id=<w>/batch_id=<b>/store=<s>`` folders, and a
+    repeated write with the same ids replaces all rows of the first one in
+    both tables. Rows must already be one per ``(cc_num, trans_time)`` and
+    store within the write; across writes the key is applied on read.
     """
     cols = [c for c in STORED_PAYMENT_SCHEMA.fieldNames() if c not in ("origin", "write_id", "batch_id")]
-    out = df.select("store", *cols, *(extra or []), F.lit(origin).alias("origin"),
-                    F.lit(int(write_id)).cast("long").alias("write_id"),
-                    F.lit(int(batch_id)).cast("long").alias("batch_id"))
-    write_partition(out, payments_root(root), ["store", "write_id", "batch_id"])
+    out = df.select("store", *cols, *(extra or []), F.lit(origin).alias("origin"))
+    replace_rows(out, payments_root(root), {"write_id": write_id, "batch_id": batch_id}, by=("store",))
 
 
 def read_written(spark: SparkSession, root: str) -> DataFrame:
@@ -53,19 +61,18 @@ def read_written(spark: SparkSession, root: str) -> DataFrame:
     Rows written by the stream also carry the message's partition and
     offset; rows from loads have them NULL.
     """
-    return spark.read.option("mergeSchema", "true").parquet(payments_root(root))
+    return spark.read.schema(WRITTEN_SCHEMA).parquet(payments_root(root))
 
 
 def read_store_table(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """One store table under a warehouse root; empty when nothing was written to it."""
-    from cardwatch.sources.tables import read_store
-
+    """One store table (``fraud`` or ``non_fraud``) under a warehouse root; empty when nothing was written to it."""
     try:
-        return read_store(spark, store_path(root, store))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        written = read_written(spark, root)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], STORED_PAYMENT_SCHEMA)
+    return written.filter(F.col("store") == store).select(*STORED_PAYMENT_SCHEMA.fieldNames())
 
 
 def write_customers(df: DataFrame, path: str, write_id: int) -> None:

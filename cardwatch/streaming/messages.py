@@ -52,9 +52,6 @@ def scorable(enriched_messages: DataFrame) -> DataFrame:
     return enriched_messages.filter(ok)
 
 
-REJECT_REASONS = ["bad_json", "unknown_card", "bad_time", "bad_number"]
-
-
 def rejects(decoded_messages: DataFrame, dimension: DataFrame, **kw) -> DataFrame:
     """Messages that cannot be scored, with the first reason that rules each out."""
     rows = joined(decoded_messages, dimension.withColumn("_known", F.lit(True)), how="left", **kw)

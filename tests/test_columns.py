@@ -99,3 +99,10 @@ def test_csv_files_bind_by_position(spark, tmp_path):
         "1,A,B,T1,2024-01-02T00:00:00.000+05:30,10:11:12,1704190272,fuel,\"Shop, Inc\",12.5,40.1,-70.2,0\n")
     h = read_history(spark, str(tmp_path / "history.csv"), fmt="csv").first()
     assert h.merchant == "Shop, Inc" and h.amt == 12.5 and h.is_fraud == 0.0 and h.trans_time == "10:11:12"
+
+
+def test_birth_dates_in_other_forms_are_null(spark):
+    rows = [("1958-10-12T00:00:00.000+05:30",), ("1958-10-12T00:00:00.000Z",), ("1958-10-12T00:00:00.0+05:30",),
+            ("1958-10-12t00:00:00.000+05:30",), ("10/12/1958",), (None,)]
+    got = [r[0] for r in spark.createDataFrame(rows, "dob string").select(parse_dob("dob")).collect()]
+    assert got == [dt.datetime(1958, 10, 11, 18, 30), None, None, None, None, None]

@@ -87,4 +87,5 @@ def test_rank_auc_equals_pair_count_across_buckets(spark):
     wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p, n in itertools.product(pos, neg))
     brute = wins / (len(pos) * len(neg))
     assert metrics.rank_auc(df, buckets=5) == pytest.approx(brute, abs=1e-12)
+    assert metrics.rank_auc(df, buckets=2000) == pytest.approx(brute, abs=1e-12)
     assert metrics.binned_auc(df) == pytest.approx(brute, abs=0.01)

@@ -66,6 +66,28 @@ def test_scoring_sink_replay_writes_no_row_twice(spark, sf001):
     assert again.select("partition", "offset").distinct().count() == first
 
 
+def test_replay_with_other_model_and_customers_leaves_each_message_once(spark, sf001):
+    wh = f"{work_dir(spark, 'test-replay')}/wh"
+    messages = read_messages(spark, inputs.messages_path(sf001))
+    full = inputs.dimension(spark, sf001)
+    for dim, threshold in ((full.filter("cc_num < '4'"), 0.0), (full, float("inf"))):
+        ScoringSink(wh, 7, rule_predictor(threshold), DimensionSource(lambda dim=dim: dim))(msg.decoded(messages), 0)
+    stored = spark.read.parquet(f"{wh}/transactions").select("partition", "offset", "store")
+    assert {r.store for r in stored.select("store").distinct().collect()} == {"non_fraud"}
+    found = stored.drop("store").union(spark.read.parquet(f"{wh}/stream_rejects").select("partition", "offset"))
+    assert found.count() == found.distinct().count() == messages.count()
+
+
+def test_payloads_at_the_edge_of_json(spark):
+    # Payloads made up for the test.
+    got = decode_payments(_messages(spark, [
+        '{"unix_time": 1704190272.0, "amt": 5}', '{"unix_time": "1704190272", "amt": NaN}', '{"amt": "much", "cc_num": 12}',
+        '\n {"amt": 1.5}\n', '{"amt": 1.5} more', "{'amt': 1.5}", '{"amt": 1}, {"amt": 2}', "[]", "", None])).orderBy("offset").collect()
+    assert [r.valid_json for r in got] == [True] * 4 + [False] * 6
+    assert got[0].unix_time == got[1].unix_time == 1704190272 and got[0].amt == 5.0 and math.isnan(got[1].amt)
+    assert got[2].amt is None and got[2].cc_num == "12" and got[3].amt == 1.5
+
+
 def test_restart_reads_every_message_once(spark, odd):
     wd = work_dir(spark, "test-restart")
     m = read_messages(spark, inputs.messages_path(odd))
