@@ -1,10 +1,12 @@
 """Log-probabilities of texts under a smoothed bigram model held in an Elias-Fano trie.
 
-All training text is counted by Spark. The most frequent words form the trie's first level and their most
+Spark counts all training text and smooths every pair of words that occurs twice or more. A text's score is
+a sum over its words of their single-word and back-off terms, and over its pairs of what the pair's own
+probability gains over backing off. The most frequent words form the trie's first level and their most
 frequent pairs the second, which is one monotone sequence: low bits in an array, high bits in a bit vector
-whose zeros point to each context's successors. Probabilities are quantised to 256 levels. The trie has a
-fixed largest size and is memory-mapped by every task. Words outside the first level are looked up exactly,
-by a join on the table of all words' counts.
+whose zeros point to each context's successors. Every task memory-maps the trie, which has a fixed largest
+size. All other words and pairs, however many, are looked up by a join, so the trie's size changes the time
+that scoring takes and never a score.
 """
 
 from __future__ import annotations
@@ -16,17 +18,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.bitmaps import bitmap_of_ids, marked, slots_of
 from cardwatch.llm.components import settle
 from cardwatch.llm.texts import fold
 from cardwatch.llm.words import WHITE_SPACE, Words, words
 
-#: Largest number of words and pairs in the trie.
+#: Largest number of words, as a power of two, and of pairs in the trie.
 WORD_BITS, MAX_PAIRS = 20, 4_000_000
 DISCOUNT = 0.75
+#: Gains are stored as whole numbers of this fraction of a power of ten.
+LEVELS = 4096
 END = np.uint64(0xE0D0C0B0A0908070)
 _LOW = 16
 
@@ -74,34 +79,35 @@ def _tokens(w: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(w.hashes, w.bounds[1:], END), w.bounds + np.arange(len(w.bounds))
 
 
-def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A level from 0 to 255 for each value, and the mean value of each level."""
-    edges = np.quantile(values, np.linspace(0, 1, 257)[1:-1]) if len(values) else np.zeros(255)
-    level = np.searchsorted(edges, values).astype(np.uint8)
-    n = np.bincount(level, minlength=256)
-    return level, np.bincount(level, values, 256) / np.maximum(n, 1)
-
-
 class Trie:
     """The model's levels, mapped from files that Spark has sent to the executor."""
 
     def __init__(self, name: str) -> None:
         x = {k: np.load(SparkFiles.get(f"{name}-{k}.npy"), mmap_mode="r")
-             for k in ("words", "ids", "counts", "back", "pair", "means", "low", "high", "zeros")}
-        self.words, self.ids, self.counts, self.back, self.pair, self.means = (x[k] for k in ("words", "ids", "counts", "back", "pair", "means"))
+             for k in ("words", "ids", "counts", "back", "gains", "low", "high", "zeros")}
+        self.words, self.ids, self.counts, self.back, self.gains = (x[k] for k in ("words", "ids", "counts", "back", "gains"))
         self.pairs = MonotoneSequence(x["low"], x["high"], x["zeros"])
 
-    def word_ids(self, hashes: np.ndarray) -> np.ndarray:
-        return find_ids(self.words, self.ids, hashes)
 
-
-def find_ids(known: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Each word's rank by frequency, or -1 outside the first level."""
+def codes(known: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each word's rank by frequency if it is in the trie, else its fingerprint as a negative number."""
+    outside = (hashes | np.uint64(1 << 63)).view(np.int64)
     if not len(known):
-        return np.full(len(hashes), -1)
+        return outside
     distinct, back = np.unique(hashes, return_inverse=True)
     at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
-    return np.where(known[at] == distinct, ids[at], -1)[back]
+    return np.where((known[at] == distinct)[back], ids[at][back], outside)
+
+
+def pair_ids(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One number for two codes, unlike any word's own code; `pair_id` is the same for columns."""
+    flipped = (~before).view(np.uint64)
+    return (flipped << np.uint64(21) | flipped >> np.uint64(43)).view(np.int64) ^ after
+
+
+def pair_id(before: str, after: str) -> Column:
+    flipped = F.bitwise_not(before)
+    return F.shiftleft(flipped, 21).bitwiseOR(F.shiftrightunsigned(flipped, 43)).bitwiseXOR(F.col(after))
 
 
 def word_counts(texts: DataFrame, text: str) -> DataFrame:
@@ -115,60 +121,86 @@ def word_counts(texts: DataFrame, text: str) -> DataFrame:
     return texts.select(F.col(text).cast("string")).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def pair_counts(texts: DataFrame, text: str, known: np.ndarray, ids: np.ndarray) -> DataFrame:
-    """pair (both words' ranks) and n over all texts; a text's first word follows an end."""
-    level = texts.sparkSession.sparkContext.broadcast((known, ids))
+def pair_counts(texts: DataFrame, text: str, level: Broadcast) -> DataFrame:
+    """before and after (codes) and n for each pair of neighbours; a text's first word follows an end."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.empty(0, np.int64)]
             for w in words(batch.column(0), WHITE_SPACE, lower=True):
-                of = find_ids(*level.value, np.append(END, _tokens(w)[0]))
-                good = (of[:-1] >= 0) & (of[1:] >= 0)
-                found.append(of[:-1][good] << WORD_BITS | of[1:][good])
-            pair, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], names=["pair", "n"])
+                of = codes(*level.value, np.append(END, _tokens(w)[0]))
+                _, first, n = np.unique(pair_ids(of[:-1], of[1:]), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(of[first]), pa.array(of[first + 1]), pa.array(n)], names=["before", "after", "n"])
 
-    return texts.select(F.col(text).cast("string")).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return (texts.select(F.col(text).cast("string")).mapInArrow(run, "before long, after long, n long")
+            .groupBy("before", "after").agg(F.sum("n").alias("n")))
 
 
-def most_frequent(counts: DataFrame, column: str, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The values with the highest counts n, as many as the limit holds without parting equal counts, and their n."""
+def least_count(counts: DataFrame, limit: int) -> int:
+    """The smallest n so that no more rows than the limit have that n or a higher one."""
     least, kept = 1 << 62, 0
     for r in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
         if kept + r["count"] > limit:
             break
         least, kept = r["n"], kept + r["count"]
-    found = counts.where(F.col("n") >= least).select(column, "n").toArrow()
-    return found[column].to_numpy(), found["n"].to_numpy()
+    return least
 
 
-def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def coded_words(counts: DataFrame, level: Broadcast) -> DataFrame:
+    """id (the word's code) and n."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of = codes(*level.value, batch.column(0).to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(of), batch.column(1)], names=["id", "n"])
+
+    return counts.select("word", "n").mapInArrow(run, "id long, n long")
+
+
+def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text",
+                max_words: int = 1 << WORD_BITS, max_pairs: int = MAX_PAIRS) -> DataFrame:
     """key, n_tokens, n_known, train_tokens, base_score and score (log10) of each text, learnt from the training rows.
 
     base_score is the add-one unigram model's. Keys are unique; a null text is empty and has its end alone.
+    max_words (up to 2**20) and max_pairs bound the trie and leave every score as it is.
     """
     spark = documents.sparkSession
     counts = settle(word_counts(training, text), "words")
     total, kinds = (int(x or 0) for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
-    hashes, n_word = most_frequent(counts, "word", 1 << WORD_BITS)
+    top = counts.where(F.col("n") >= least_count(counts, max_words)).toArrow()
+    hashes, n_word = top["word"].to_numpy(), top["n"].to_numpy()
     order = np.lexsort((hashes, -n_word))
     hashes, n_word = hashes[order].view(np.uint64), n_word[order]
     ids = np.argsort(hashes)
-    known = hashes[ids]
-    pairs = settle(pair_counts(training, text, known, ids).where("n > 1"), "pairs")
-    pair, n = most_frequent(pairs, "pair", MAX_PAIRS)
+    level = spark.sparkContext.broadcast((hashes[ids], ids))
+
+    pairs = settle(pair_counts(training, text, level).where("n > 1"), "pairs")
+    kept = pairs.groupBy("before").agg(F.sum(F.col("n") - DISCOUNT).alias("kept"))
+    terms = settle(coded_words(counts, level).join(kept, F.col("id") == F.col("before"), "left")
+                   .select("id", "n", (1 - F.coalesce("kept", F.lit(0.0)) / F.col("n")).alias("back")), "terms")
+    own = (F.col("n") - DISCOUNT) / F.col("n_before")
+    backed_off = F.col("back") * (F.col("n_after") + 1) / (total + kinds + 1)
+    gains = settle(pairs.join(terms.select(F.col("id").alias("before"), F.col("n").alias("n_before"), "back"), "before")
+                   .join(terms.select(F.col("id").alias("after"), F.col("n").alias("n_after")), "after")
+                   .select("before", "after", "n", F.round(F.log10(1 + own / backed_off) * LEVELS).cast("int").alias("gain")), "gains")
+
+    frequent = (F.col("before") >= 0) & (F.col("after") >= 0)
+    inside = frequent & (F.col("n") >= least_count(gains.where(frequent), max_pairs))
+    top = gains.where(inside).select(F.shiftleft("before", WORD_BITS).bitwiseOR(F.col("after")).alias("pair"), "gain").toArrow()
+    pair, gain = top["pair"].to_numpy(), top["gain"].to_numpy()
     order = np.argsort(pair)
-    pair, n = pair[order], n[order]
-    before, after = pair >> WORD_BITS, pair & ((1 << WORD_BITS) - 1)
-    own = (n - DISCOUNT) / n_word[before]
-    back = 1 - np.bincount(before, own, len(n_word)) if len(n_word) else np.zeros(0)
-    level, means = quantise(np.log10(own + back[before] * (n_word[after] + 1) / (total + kinds + 1)))
+    top = terms.where("id >= 0").select("id", "back").toArrow()
+    back = np.zeros(len(n_word))
+    back[top["id"].to_numpy()] = np.log10(top["back"].to_numpy())
     name, folder = f"trie-{uuid.uuid4().hex}", tempfile.mkdtemp(prefix="trie-")
-    for part, x in {"words": known, "ids": ids, "counts": n_word, "back": np.log10(np.maximum(back, 1e-9)), "pair": level, "means": means,
-                    **MonotoneSequence.encode(pair, 2 * WORD_BITS)}.items():
+    for part, x in {"words": hashes[ids], "ids": ids, "counts": n_word, "back": back, "gains": gain[order].astype(np.uint16),
+                    **MonotoneSequence.encode(pair[order], 2 * WORD_BITS)}.items():
         np.save(os.path.join(folder, f"{name}-{part}.npy"), x)
         spark.sparkContext.addFile(os.path.join(folder, f"{name}-{part}.npy"))
+
+    others = settle(
+        terms.where("id < 0").select("id", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.log10("back").alias("more"))
+        .union(gains.where(~inside).select(pair_id("before", "after"), F.lit(0), F.lit(0.0), F.col("gain") / LEVELS)), "others")
+    bitmap = spark.sparkContext.broadcast(bitmap_of_ids(others.select("id")))
     share = float(np.log10(total + kinds + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,29 +208,35 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
         for batch in batches:
             for w in words(batch.column(1), WHITE_SPACE, lower=True):
                 token, bounds = _tokens(w)
-                of = trie.word_ids(np.append(END, token))
+                of = codes(trie.words, trie.ids, np.append(END, token))
                 context, word = of[:-1], of[1:]
-                inside = word >= 0
-                unigram = np.where(inside, np.log10(np.where(inside, trie.counts[word] if len(trie.counts) else 0, 0) + 1.0), 0) - share
-                model = unigram + np.where(context >= 0, trie.back[context] if len(trie.back) else 0, 0)
-                both = np.flatnonzero(inside & (context >= 0))
+                known = np.flatnonzero(word >= 0)
+                base, more = np.full(len(word), -share), np.zeros(len(word))
+                base[known] += np.log10(trie.counts[word[known]] + 1.0)
+                more[known] = trie.back[word[known]]  # a text's contexts are its words and an end, as its tokens are
+                both = np.flatnonzero((word >= 0) & (context >= 0))
                 place, found = trie.pairs.at(context[both] << WORD_BITS | word[both])
-                model[both[found]] = trie.means[trie.pair[place[found]]]
-                sums = [np.add.reduceat(x, bounds[:-1]) for x in (inside.astype(np.int64), unigram, model)]
-                rare = np.flatnonzero(~inside)
-                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds).astype(np.int32)), pa.array(token[rare].view(np.int64)))
+                more[both[found]] += trie.gains[place[found]] / LEVELS
+                open_pair = np.ones(len(word), bool)
+                open_pair[both[found]] = False
+                wanted = np.stack([word, pair_ids(context, word)], axis=1)
+                at, which = np.nonzero(np.stack([word < 0, open_pair], axis=1))
+                wanted = wanted[at, which]
+                maybe = marked(bitmap.value, slots_of(wanted))
+                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(at[maybe], bounds).astype(np.int32)), pa.array(wanted[maybe]))
+                sums = [np.add.reduceat(x, bounds[:-1]) for x in ((word >= 0).astype(np.int64), base, more)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(w.first_text, w.n_texts), pa.array(np.diff(bounds)), *map(pa.array, sums), lists],
-                                                 names=[key, "n_tokens", "n_top", "base", "model", "rare"])
+                                                 names=[key, "n_tokens", "n_top", "base", "more", "others"])
 
     kind = documents.schema[key].dataType.simpleString()
     scored = settle(documents.select(F.col(key), F.col(text).cast("string")).mapInArrow(
-        run, f"`{key}` {kind}, n_tokens long, n_top long, base double, model double, rare array<long>"), "scored")
-    rest = (scored.select(key, F.explode("rare").alias("word")).join(counts, "word").groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("more")))
-    more, n_rare = F.coalesce("more", F.lit(0.0)), F.coalesce("n_rare", F.lit(0))
-    return scored.drop("rare").join(rest, key, "left").select(
-        key, "n_tokens", (F.col("n_top") + n_rare).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"), (F.col("model") + more).alias("score"))
+        run, f"`{key}` {kind}, n_tokens long, n_top long, base double, more double, others array<long>"), "scored")
+    rest = (scored.select(key, F.explode("others").alias("id")).join(others, "id").groupBy(key)
+            .agg(F.sum("known").alias("known"), F.sum("base").alias("rest_base"), F.sum("more").alias("rest_more")))
+    base = F.col("base") + F.coalesce("rest_base", F.lit(0.0))
+    return scored.drop("others").join(rest, key, "left").select(
+        key, "n_tokens", (F.col("n_top") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        base.alias("base_score"), (base + F.col("more") + F.coalesce("rest_more", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,16 +11,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.bitmaps import MAP_BITS, bitmap_of, marked
 from cardwatch.llm.words import WHITE_SPACE, Words, mix, run_hashes, words
 
 WINDOW, ANCHOR = 20, 8
-#: Bits of the bitmap as a power of two, and of one of its blocks.
-MAP_BITS, BLOCK_BITS = 27, 16
 
 
 def anchor_slots(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -54,17 +52,9 @@ def repeated_anchors(documents: DataFrame, text: str) -> np.ndarray:
             slot, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(n > 1)], names=["slot", "again"])
 
-    def block(rows: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(1 << BLOCK_BITS, bool)
-        bits[rows["slot"].to_numpy() & ((1 << BLOCK_BITS) - 1)] = True
-        return pd.DataFrame({"block": [int(rows["slot"].iloc[0]) >> BLOCK_BITS], "bits": [np.packbits(bits).tobytes()]})
-
     seen = (documents.select(F.col(text).cast("string")).mapInArrow(slots, "slot int, again boolean").groupBy("slot")
             .agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("slot"))
-    out = np.zeros(1 << MAP_BITS >> 3, np.uint8)
-    for r in seen.groupBy(F.shiftright("slot", BLOCK_BITS)).applyInPandas(lambda rows: block(rows), "block int, bits binary").toLocalIterator():
-        out[r["block"] << BLOCK_BITS >> 3 :][: 1 << BLOCK_BITS >> 3] = np.frombuffer(r["bits"], np.uint8)
-    return out
+    return bitmap_of(seen)
 
 
 def repeated_windows(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -78,7 +68,7 @@ def repeated_windows(documents: DataFrame, key: str, text: str) -> DataFrame:
                 slot, _ = anchor_slots(w)
                 whole = whole_windows(w)
                 slot = slot[whole]
-                at = whole[(bitmap.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1]
+                at = whole[marked(bitmap.value, slot)]
                 document = np.searchsorted(w.bounds, at, "right") - 1
                 yield pa.RecordBatch.from_arrays([pa.array(run_hashes(w.hashes, WINDOW)[at].view(np.int64)), pa.array(ids[w.first_text + document]),
                                                   pa.array((at - w.bounds[document]).astype(np.int32))], names=["window", "id", "start"])

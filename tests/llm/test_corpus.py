@@ -1,8 +1,11 @@
 """Corpus operators against brute force on small rows made up for the tests."""
 
+import math
 import random
 import re
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -151,11 +154,29 @@ def test_similar_vectors_equal_brute_force(spark):
     assert all((found[500 + i].n_links, found[500 + i].component_id) == (0, 500 + i) for i in range(4))
 
 
-def test_scores_sum_known_words(documents, texts, empty):
-    found = rows_of(scoring.score_texts(documents, documents))
-    assert all(r.n_known == r.n_tokens == len(split(texts[i])) + 1 and r.score < 0 for i, r in found.items())
-    assert found[57].score > found[57].base_score
+def test_scores_equal_brute_force_with_any_trie_size(documents, texts, empty):
+    tokens = {i: [*split(re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")), None] for i, t in texts.items()}
+    learnt = [i for i in tokens if i % 3]
+    count = Counter(t for i in learnt for t in tokens[i])
+    pairs = {p: n for p, n in Counter(p for i in learnt for p in pairwise([None, *tokens[i]])).items() if n > 1}
+    kept = Counter()
+    for (before, _), n in pairs.items():
+        kept[before] += n - 0.75
+    total = count.total()
+    single = lambda t: (count[t] + 1) / (total + len(count) + 1)
+    back = lambda t: 1 - kept[t] / count[t] if count[t] else 1
+    both = lambda p: (pairs[p] - 0.75) / count[p[0]] if p in pairs else 0
+    training = documents.where("doc_id % 3 <> 0")
+    for limits in ({}, {"max_words": 60, "max_pairs": 20}, {"max_words": 0, "max_pairs": 0}):
+        found = rows_of(scoring.score_texts(documents, training, **limits))
+        for i, t in tokens.items():
+            r = found[i]
+            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(count[x] > 0 for x in t), total)
+            assert r.base_score == pytest.approx(sum(math.log10(single(x)) for x in t))
+            expected = sum(math.log10(both(p) + back(p[0]) * single(p[1])) for p in pairwise([None, *t]))
+            assert r.score == pytest.approx(expected, abs=len(t) / scoring.LEVELS)
     assert all(r.n_known == 0 for r in scoring.score_texts(documents, empty).collect())
+    assert scoring.score_texts(empty, documents).count() == 0
 
 
 def test_elias_fano_places():
