@@ -7,7 +7,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from cardwatch.functions.columns import is_nan_or_null
 from cardwatch.operators.ordering import ordered_index
@@ -36,13 +35,11 @@ def vocabulary(df: DataFrame, columns: list[str] = CATEGORICAL) -> DataFrame:
 
     ``idx`` numbers values by descending count, ties by ascending text in
     binary order; 0 is the most frequent. The counts are a partial
-    aggregate, and the numbering is spread over range partitions, so a
+    aggregate over one pass of ``df``, and the numbering is spread over range partitions, so a
     vocabulary of many merchants never sits in one task.
     """
-    long = None
-    for c in columns:
-        part = df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-        long = part if long is None else long.unionByName(part)
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                        for c in columns])))
     counts = (long.filter(F.col("value").isNotNull())
                   .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     numbered = ordered_index(counts, "column_name", [F.col("n").desc(), F.col("value").asc()])
@@ -94,26 +91,14 @@ def block_sizes(preprocessor: PipelineModel) -> list[int]:
     return [len(s.labelsArray[0]) - drop for s in _indexers(preprocessor)]
 
 
-ENTRY_TYPE = ArrayType(StructType([StructField("position", IntegerType()),
-                                   StructField("value", DoubleType())]))
-
-
-@F.udf(ENTRY_TYPE)
-def _vector_entries(v):
-    # Reads the stored non-zero entries of a feature vector without
-    # expanding it to its full (vocabulary-sized) length.
-    if v is None:
-        return None
-    if hasattr(v, "indices"):
-        return [(int(i), float(x)) for i, x in zip(v.indices, v.values) if x != 0.0]
-    return [(int(i), float(x)) for i, x in enumerate(v.toArray()) if x != 0.0]
-
-
 def vector_entries(df: DataFrame, vector_col: str = "features", keep: list[str] | None = None) -> DataFrame:
     """One row per non-zero entry of a vector column: ``position, value``."""
     keep = keep or []
-    return (df.select(*keep, F.explode(_vector_entries(F.col(vector_col))).alias("_e"))
-              .select(*keep, F.col("_e.position").alias("position"), F.col("_e.value").alias("value")))
+    # A sparse vector stores its positions; in a dense one they are the places of the values.
+    stored = F.unwrap_udt(F.col(vector_col))
+    entries = F.transform(stored["values"], lambda value, place: F.struct(
+        F.coalesce(F.get(stored["indices"], place), place).alias("position"), value.alias("value")))
+    return df.select(*keep, F.inline(entries)).where("value <> 0")
 
 
 def slots(df: DataFrame, preprocessor: PipelineModel, columns: list[str] = CATEGORICAL) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cardwatch.operators import features
 from cardwatch.operators.metrics import rank_auc
@@ -31,6 +33,14 @@ def test_one_hot_has_a_slot_per_value_and_zero_for_unseen(spark):
     assert [tuple(r) for r in slots] == [(0, 1), (None, None)]
 
 
+def test_vector_entries_of_sparse_dense_and_null_vectors(spark):
+    rows = [(1, Vectors.sparse(9, [2, 7], [1.5, 0.0])), (2, Vectors.dense([0.0, 3.0, 4.0])), (3, None), (4, Vectors.dense([]))]
+    df = spark.createDataFrame(rows, StructType([StructField("id", IntegerType()), StructField("features", VectorUDT())]))
+    found = features.vector_entries(df, keep=["id"])
+    assert found.columns == ["id", "position", "value"]
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1.5), (2, 1, 3.0), (2, 2, 4.0)]
+
+
 @pytest.fixture(scope="module")
 def trained(spark, sf001):
     root = training.trained_run_root(spark, sf001)
