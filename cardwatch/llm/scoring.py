@@ -200,7 +200,8 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
     others = settle(
         terms.where("id < 0").select("id", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.log10("back").alias("more"))
         .union(gains.where(~inside).select(pair_id("before", "after"), F.lit(0), F.lit(0.0), F.col("gain") / LEVELS)), "others")
-    bitmap = spark.sparkContext.broadcast(bitmap_of_ids(others.select("id")))
+    seen = terms.where("id < 0").select("id").union(gains.select(pair_id("before", "after")))
+    bitmap = spark.sparkContext.broadcast(bitmap_of_ids(seen))
     share = float(np.log10(total + kinds + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,16 +215,14 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
                 base, more = np.full(len(word), -share), np.zeros(len(word))
                 base[known] += np.log10(trie.counts[word[known]] + 1.0)
                 more[known] = trie.back[word[known]]  # a text's contexts are its words and an end, as its tokens are
-                both = np.flatnonzero((word >= 0) & (context >= 0))
+                pair = pair_ids(context, word)
+                look_up = np.stack([(word < 0) & marked(bitmap.value, slots_of(word)), marked(bitmap.value, slots_of(pair))], axis=1)
+                both = np.flatnonzero(look_up[:, 1] & (word >= 0) & (context >= 0))
                 place, found = trie.pairs.at(context[both] << WORD_BITS | word[both])
                 more[both[found]] += trie.gains[place[found]] / LEVELS
-                open_pair = np.ones(len(word), bool)
-                open_pair[both[found]] = False
-                wanted = np.stack([word, pair_ids(context, word)], axis=1)
-                at, which = np.nonzero(np.stack([word < 0, open_pair], axis=1))
-                wanted = wanted[at, which]
-                maybe = marked(bitmap.value, slots_of(wanted))
-                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(at[maybe], bounds).astype(np.int32)), pa.array(wanted[maybe]))
+                look_up[both[found], 1] = False
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(look_up.sum(axis=1)))[bounds].astype(np.int32)),
+                                                 pa.array(np.stack([word, pair], axis=1)[look_up]))
                 sums = [np.add.reduceat(x, bounds[:-1]) for x in ((word >= 0).astype(np.int64), base, more)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(w.first_text, w.n_texts), pa.array(np.diff(bounds)), *map(pa.array, sums), lists],
                                                  names=[key, "n_tokens", "n_top", "base", "more", "others"])
