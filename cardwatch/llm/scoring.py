@@ -1,6 +1,6 @@
 """Log-probabilities of texts under a smoothed bigram model held in an Elias-Fano trie.
 
-Spark counts all training text and smooths every pair of words that occurs twice or more. A text's score is
+Spark counts all training text and smooths every pair of neighbouring words. A text's score is
 a sum over its words of their single-word and back-off terms, and over its pairs of what the pair's own
 probability gains over backing off. The most frequent words form the trie's first level and their most
 frequent pairs the second, which is one monotone sequence: low bits in an array, high bits in a bit vector
@@ -173,7 +173,7 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
     ids = np.argsort(hashes)
     level = spark.sparkContext.broadcast((hashes[ids], ids))
 
-    pairs = settle(pair_counts(training, text, level).where("n > 1"), "pairs")
+    pairs = settle(pair_counts(training, text, level), "pairs")
     kept = pairs.groupBy("before").agg(F.sum(F.col("n") - DISCOUNT).alias("kept"))
     terms = settle(coded_words(counts, level).join(kept, F.col("id") == F.col("before"), "left")
                    .select("id", "n", (1 - F.coalesce("kept", F.lit(0.0)) / F.col("n")).alias("back")), "terms")

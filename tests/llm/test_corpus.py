@@ -158,7 +158,7 @@ def test_scores_equal_brute_force_with_any_trie_size(documents, texts, empty):
     tokens = {i: [*split(re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")), None] for i, t in texts.items()}
     learnt = [i for i in tokens if i % 3]
     count = Counter(t for i in learnt for t in tokens[i])
-    pairs = {p: n for p, n in Counter(p for i in learnt for p in pairwise([None, *tokens[i]])).items() if n > 1}
+    pairs = Counter(p for i in learnt for p in pairwise([None, *tokens[i]]))
     kept = Counter()
     for (before, _), n in pairs.items():
         kept[before] += n - 0.75
