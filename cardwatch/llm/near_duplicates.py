@@ -128,9 +128,17 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
 
 
 def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near-duplicates of smaller key, with all of their columns."""
-    kept = near_duplicate_groups(documents, key, text).where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_kept"))
-    return documents.join(kept, F.col(key) == F.col("_kept"), "left_semi")
+    """The documents without near-duplicates of smaller key, with all of their columns.
+
+    Keys may be null, which counts as the largest, or repeated. Of documents without words, one stays for each
+    key, and all that have no key.
+    """
+    numbered = settle(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicate_groups(numbered, "_row", text).join(numbered.select("_row", F.col(key).alias("_key")), "_row")
+    by_key = (F.col("n_shingles") == 0) & F.col("_key").isNotNull()
+    kept = found.groupBy(F.when(~by_key, F.col("component_id")).alias("group"), F.when(by_key, F.col("_key")).alias("same")).agg(
+        F.min(F.struct(F.col("_key").isNull().alias("no_key"), "_key", "_row")).alias("first"))
+    return numbered.join(kept.select("first._row"), "_row", "left_semi").select(*documents.columns)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

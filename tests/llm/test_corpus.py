@@ -81,6 +81,14 @@ def test_near_duplicate_groups_equal_brute_force(documents, texts, empty):
     assert near_duplicates.keep_one_of_each(documents).columns == documents.columns
 
 
+def test_one_of_each_stays_with_null_and_repeated_keys(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(7, one), (2, one + " end"), (3, two), (None, three), (None, two), (4, None), (None, "")]
+    df = spark.createDataFrame(rows + rows[:4] + rows[5:6], "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.keep_one_of_each(df).collect()]
+    assert sorted(kept, key=str) == sorted([rows[1], rows[2], rows[3], rows[5], rows[6]], key=str)
+
+
 def test_benchmark_windows(spark, documents, texts, empty):
     passage = " ".join(split(texts[3])[4:20])
     benchmark = spark.createDataFrame([("a", passage.upper().replace("É", "é")), ("b", "one, two"), ("c", None), (None, ""), ("d", passage)], "item_id string, text string")
