@@ -135,7 +135,7 @@ def test_url_rules(spark):
 def test_pseudonyms_keep_formats_and_links(spark):
     # Card, phone and mail values are made up for the test.
     text = "4111111111111111 4111111111111112 10.0.0.7 999.1.1.1 a.b@c.example 2024-02-29 2024-02-30"
-    df = spark.createDataFrame([(1, text), (2, "x 4111 1111 1111 1111"), (3, None), (4, "")], "doc_id int, text string")
+    df = spark.createDataFrame([(1, text), (2, "x 4111 1111 1111 1111"), (3, None), (4, ""), (5, "3056 930902 5904 1234")], "doc_id int, text string")
     new = {r.doc_id: r.text for r in pseudonyms.pseudonymise(df, "key").collect()}
     card, invalid, address, no_address, mail, day, no_day = new[1].split()
     digits = [int(d) for d in card[::-1]]
@@ -143,6 +143,7 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert new[2].replace(" ", "") == "x" + card and (invalid, no_address, no_day) == ("4111111111111112", "999.1.1.1", "2024-02-30")
     assert re.fullmatch(r"\d+(\.\d+){3}", address) and address != "10.0.0.7" and "c.example" not in mail and re.fullmatch(r"\d{4}-\d\d-\d\d", day)
     assert new[3] is None and new[4] == ""
+    assert re.fullmatch(r"3\d{3} \d{6} \d{4} 1234", new[5]) and new[5] != "3056 930902 5904 1234"
 
 
 def test_similar_vectors_equal_brute_force(spark):
