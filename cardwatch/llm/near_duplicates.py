@@ -2,10 +2,11 @@
 
 A document is the set of its five-word shingles. One hash splits the set into bins, whose smallest
 values are the signature; an empty bin borrows from a bin that a fixed random walk finds first. Bands of
-the signature are buckets. In each bucket only links to two hubs are candidates, so a bucket of n
+the signature are buckets. A first pass links each bucket's members to two hubs, so a bucket of n
 documents gives 2n pairs at most. One hub is the member that shares most buckets overall, which in a
-group of copies is the text they were made from; the other is drawn anew for each bucket. Candidates are
-confirmed on the full sets.
+group of copies is the text they were made from; the other is drawn anew for each bucket. A second pass
+compares all members of a bucket that the first one has left in different components. Both compare the
+full sets.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ SHINGLE = 5
 #: Similar sets share at least 3 of 4 shingles.
 NUMERATOR, DENOMINATOR = 3, 4
 BINS, ROWS = 128, 4
+#: Larger buckets are compared in blocks of about so many shingles.
+BLOCK = 1 << 17
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - 7)
 _WALK = np.random.default_rng(7).integers(0, BINS, (BINS, 1024))
 
@@ -76,11 +79,15 @@ def sketch(documents: DataFrame, key: str, text: str) -> DataFrame:
                                             T.StructField("bands", T.ArrayType(T.LongType()))], work)
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """Pairs a, b to confirm, from distinct sets with id, n and bands."""
+def shared_buckets(sets: DataFrame) -> DataFrame:
+    """band, id, n and size for each member of a bucket of two or more, from distinct sets with id, n and bands."""
     member = sets.select("id", "n", F.explode("bands").alias("band"))
     shared = member.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    member = settle(member.join(shared, "band"), "buckets")
+    return member.join(shared, "band")
+
+
+def candidate_links(member: DataFrame) -> DataFrame:
+    """Pairs a, b to confirm: each bucket's members and its two hubs."""
     weight = member.groupBy("id").agg(F.sum("size").alias("weight"))
     member = member.join(weight, "id")
     hubs = member.groupBy("band").agg(F.max(F.struct("weight", -F.col("id"), "n")).alias("centre"),
@@ -91,11 +98,15 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
 
 
-def confirm(pairs: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
+def full_sets(ids: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
+    """id and shingles (the whole set) of the documents with these ids."""
+    wanted = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(ids.select("id").distinct(), "id")
+    return map_texts(wanted, "id", "text", [T.StructField("shingles", T.BinaryType())],
+                     lambda texts: [pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())])
+
+
+def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
-    sets = settle(map_texts(documents.select(key, text).join(wanted, key), key, text, [T.StructField("shingles", T.BinaryType())],
-                            lambda texts: [pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())]), "shingles")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,11 +117,63 @@ def confirm(pairs: DataFrame, documents: DataFrame, key: str, text: str) -> Data
                 keep.append(common * DENOMINATOR >= (len(one) + len(two) - common) * NUMERATOR)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    both = (pairs.join(sets.select(F.col(key).alias("a"), F.col("shingles").alias("one")), "a")
-            .join(sets.select(F.col(key).alias("b"), F.col("shingles").alias("two")), "b"))
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("two")), "b"))
     return both.select("a", "b", "one", "two").mapInArrow(similar, both.select("a", "b").schema)
 
 
+def component_links(block: pa.Table) -> pa.Table:
+    """Links a, b between components with similar members in a block, as few as connect them.
+
+    Members that an earlier link has connected are not compared again. If the block holds two parts, only
+    members of different parts are compared.
+    """
+    component = block["component_id"].to_numpy()
+    values, times = np.unique(component, return_counts=True)
+    largest = component == values[times.argmax()]
+    order = np.argsort(largest, kind="stable")  # members of the largest component need no turn of their own
+    component, part = component[order], block["part"].to_numpy()[order]
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["shingles"]]
+    sets = [sets[i] for i in order]
+    n = np.array([len(s) for s in sets])
+    ends = np.cumsum(n)
+    distinct, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    mark, label, two_parts = np.zeros(len(distinct), np.int32), component.copy(), part.min() < part.max()
+    a, b = [], []
+    for i in range(len(n) - int(largest.sum())):
+        later = slice(i + 1, None)
+        wanted = (label[later] != label[i]) & (np.minimum(n[i], n[later]) * DENOMINATOR >= np.maximum(n[i], n[later]) * NUMERATOR)
+        if two_parts:
+            wanted &= part[later] != part[i]
+        if not wanted.any():
+            continue
+        own = shingle[ends[i] - n[i] : ends[i]]
+        mark[own] = 1
+        common = np.add.reduceat(mark[shingle[ends[i] :]], ends[i:-1] - ends[i])
+        mark[own] = 0
+        similar = i + 1 + np.flatnonzero(wanted & (common * DENOMINATOR >= (n[i] + n[later] - common) * NUMERATOR))
+        joined, first = np.unique(label[similar], return_index=True)
+        a += [component[i]] * len(joined)
+        b += component[similar[first]].tolist()
+        label[np.isin(label, joined)] = label[i]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def remaining_links(member: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links a, b between components that still have similar members in a common bucket."""
+    member = member.join(found, "id", "left").select("band", "id", "n", F.coalesce("component_id", "id").cast("long").alias("component_id"))
+    mixed = member.groupBy("band").agg(
+        F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count(F.lit(1)).alias("size"), F.sum("n").alias("shingles"),
+        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")).where("low < high")
+    # buckets with the same members are one
+    mixed = mixed.groupBy("low", "high", "size", "shingles", "members").agg(F.min("band").alias("band"))
+    mixed = mixed.select("band", F.ceil(F.col("shingles") / BLOCK).cast("int").alias("parts"))
+    part = member.join(mixed, "band").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    dealt = part.select("id", "band", "component_id", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    dealt = dealt.select("id", "band", "component_id", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
+    return dealt.join(sets, "id").groupBy("band", "one", "two").applyInArrow(component_links, "a long, b long")
+
+
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each document n_shingles and component_id, the smallest key reachable over similar documents.
 
@@ -121,9 +184,13 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     sets = sketched.where("content is not null").groupBy("content").agg(
         F.min(key).alias("id"), F.min("n_shingles").alias("n"), F.min("bands").alias("bands"))
     sets = settle(sets, "sets")
-    links = settle(confirm(candidate_links(sets), documents, key, text), "similar")
-    found = connected_components(links)
-    groups = sets.select("content", "id").join(found, "id", "left").select("content", F.coalesce("component_id", "id").alias("component_id"))
+    member = settle(shared_buckets(sets), "buckets")
+    full = settle(full_sets(member, documents, key, text), "shingles")
+    found = settle(connected_components(settle(confirm(candidate_links(member), full), "similar")), "components")
+    joined = connected_components(settle(remaining_links(member, found, full), "similar"))
+    groups = (sets.select("content", "id").join(found, "id", "left").select("content", F.coalesce("component_id", "id").alias("first"))
+              .join(joined.select(F.col("id").alias("first"), "component_id"), "first", "left")
+              .select("content", F.coalesce("component_id", "first").alias("component_id")))
     return sketched.join(groups, "content", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
 
 

@@ -5,7 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -81,6 +81,23 @@ def test_near_duplicate_groups_equal_brute_force(documents, texts, empty):
     assert near_duplicates.keep_one_of_each(documents).columns == documents.columns
 
 
+def test_versions_of_a_missing_text_form_the_groups_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20_000)  # the largest buckets take several blocks
+    random_ = np.random.default_rng(3)
+    versions = np.tile(random_.integers(0, 10**6, 300), (400, 1))
+    for v in versions:
+        v[random_.choice(300, 6, replace=False)] = random_.integers(10**6, 10**9, 6)
+    sets = [{tuple(v[j : j + 5]) for j in range(296)} for v in versions.tolist()]
+    group = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if group[a] != group[b] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    df = spark.createDataFrame([(i, " ".join(map(str, v))) for i, v in enumerate(versions.tolist())], "doc_id long, text string")
+    found = rows_of(near_duplicates.near_duplicate_groups(df))
+    assert 1 < len(set(group)) < len(group) and [found[i].component_id for i in range(len(group))] == group
+
+
 def test_one_of_each_stays_with_null_and_repeated_keys(spark):
     one, two, three = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
     rows = [(7, one), (2, one + " end"), (3, two), (None, three), (None, two), (4, None), (None, "")]
