@@ -38,8 +38,8 @@ def prepare(fraud: DataFrame, non_fraud: DataFrame, origins=("label",),
 
     Latest row per key in each store (only ``origins``), minus rows with a
     NULL or NaN feature. The vocabulary and the class weights are taken
-    over all valid rows, before the split; training rows are those whose
-    ``trans_num`` hashes into the training share.
+    over all valid rows, before the split; training rows are those labelled
+    0 or 1 whose ``trans_num`` hashes into the training share.
     """
     rows = store.label_only_training_set(fraud, non_fraud, origins=origins).persist()
     valid = features.valid_rows(rows)
@@ -47,7 +47,7 @@ def prepare(fraud: DataFrame, non_fraud: DataFrame, origins=("label",),
     c = weights.class_counts(valid).first()
     counts = (c["n"], c["n_fraud"])
     weighted = weights.class_weights(valid, counts=counts).withColumn("label", F.col("is_fraud"))
-    in_train = sampling.in_training_hash("trans_num", fraction, seed)
+    in_train = sampling.training_condition("is_fraud", {0: fraction, 1: fraction}, seed)
     return Prepared(valid, weighted.filter(in_train), weighted.filter(~in_train), preprocessor, counts,
                     features.feature_rejects(rows), rows)
 
@@ -101,7 +101,7 @@ def training_job(spark: SparkSession, fraud: DataFrame, non_fraud: DataFrame, ru
         if origins is None:
             run["n_model_rows"] = prepared.valid.filter(F.col("origin") == "model").count()
         prepared.rejects.write.mode("append").parquet(f"{run_root.rstrip('/')}/rejects/run_id={run['run_id']}")
-        run["ended_at"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        run["ended_at"] = dt.datetime.now(dt.timezone.utc)
         runs.append(run)
         return run
     finally:
@@ -242,7 +242,8 @@ def batch_score_history(spark: SparkSession, folder: str) -> DataFrame:
     """The whole enriched history scored by a pair trained on the stores."""
     configure(spark)
     _, pre, forest = load_trained_pair(spark, folder)
-    processed = enrich.processed_transactions(inputs.history(spark, folder), inputs.dimension(spark, folder))
+    processed = enrich.processed_transactions(inputs.history(spark, folder), inputs.dimension(spark, folder),
+                                              dim_rows=inputs.customer_rows(spark, folder))
     scored = model.score(pre, forest, features.valid_rows(processed))
     return scored.select("trans_num", "cc_num", "is_fraud", "probability", "prediction")
 

@@ -112,6 +112,10 @@ CUSTOMER_TABLE = "cardholders"
 HISTORY_TABLE = "card_transactions"
 MESSAGE_TABLE = "txn_messages"
 RUN_TABLE = "model_runs"
+# The next exports of the customer file, the labelled payments and the topic.
+LATER_CUSTOMER_TABLE = "later_cardholders"
+LATER_HISTORY_TABLE = "later_transactions"
+LATER_MESSAGE_TABLE = "later_messages"
 
 # Store names as they appear in the ``store``/``source`` columns.
 STORE_NAMES = {"fraud": FRAUD_TABLE, "non_fraud": NON_FRAUD_TABLE}

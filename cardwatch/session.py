@@ -8,8 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock and adaptive execution with
-# skew splitting, so a very busy card does not pin one shuffle task.
+# Settings every job relies on: UTC wall clock and adaptive execution, which
+# merges small shuffle partitions and splits large ones of a join.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

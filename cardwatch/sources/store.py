@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from cardwatch.operators.keyed import last_in_file_order, latest_per_key
 from cardwatch.schemas import CUSTOMER_SCHEMA, STORED_PAYMENT_SCHEMA
+from cardwatch.sources.rewrites import Owners, current_owners, read_rewritten, release_batch
 
 WRITTEN_SCHEMA = (StructType(list(STORED_PAYMENT_SCHEMA.fields)).add("partition", "integer").add("offset", "long")
                   .add("store", "string"))
@@ -53,15 +54,27 @@ def write_payments(df: DataFrame, root: str, write_id: int, batch_id: int = 0,
     cols = [c for c in STORED_PAYMENT_SCHEMA.fieldNames() if c not in ("origin", "write_id", "batch_id")]
     out = df.select("store", *cols, *(extra or []), F.lit(origin).alias("origin"))
     replace_rows(out, payments_root(root), {"write_id": write_id, "batch_id": batch_id}, by=("store",))
+    release_batch(df.sparkSession, root, write_id, batch_id)
 
 
-def read_written(spark: SparkSession, root: str) -> DataFrame:
+def read_written(spark: SparkSession, root: str, owners: Owners | None = None) -> DataFrame:
     """Every stored payment row under a warehouse root, with its ``store``.
 
     Rows written by the stream also carry the message's partition and
-    offset; rows from loads have them NULL.
+    offset; rows from loads have them NULL. Rows that a rewrite holds are
+    read from there, and the folders they came from are skipped.
     """
-    return spark.read.schema(WRITTEN_SCHEMA).parquet(payments_root(root))
+    owners = owners or current_owners(spark, root)
+    if not owners.runs:
+        return spark.read.schema(WRITTEN_SCHEMA).parquet(payments_root(root))
+    rewritten = read_rewritten(spark, root, owners, WRITTEN_SCHEMA)
+    try:
+        appended = spark.read.schema(WRITTEN_SCHEMA).parquet(payments_root(root))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return rewritten  # all rows were taken over from other tables
+    return rewritten.unionByName(appended.filter(owners.appended()))
 
 
 def read_store_table(spark: SparkSession, root: str, store: str) -> DataFrame:

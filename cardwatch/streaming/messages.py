@@ -21,9 +21,12 @@ def decoded(messages: DataFrame) -> DataFrame:
     """Payment fields of each message plus ``valid_json`` and the parsed ``event_time``.
 
     Any label the message carries is not decoded, so it can never reach
-    the model.
+    the model. The broker's time is kept as ``broker_time``.
     """
-    return decode_payments(messages).withColumn("event_time", parse_event_time("trans_date", "trans_time"))
+    keep = ["partition", "offset"]
+    if "timestamp" in messages.columns:
+        messages, keep = messages.withColumnRenamed("timestamp", "broker_time"), [*keep, "broker_time"]
+    return decode_payments(messages, keep=tuple(keep)).withColumn("event_time", parse_event_time("trans_date", "trans_time"))
 
 
 def joined(decoded_messages: DataFrame, dimension: DataFrame, how: str = "inner",

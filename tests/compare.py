@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["cardholders", "card_transactions", "txn_messages", "fraud_transactions",
-          "non_fraud_transactions", "model_runs"]
+          "non_fraud_transactions", "model_runs", "later_cardholders", "later_transactions", "later_messages"]
 
 
 def duck(folder: str, time_zone: str = "UTC") -> duckdb.DuckDBPyConnection:

@@ -44,6 +44,7 @@ CASES = [
     (etl.etl_job_report, etl.STORED_PAYMENTS_SQL),
     (etl.sink_transactions, etl.STORED_PAYMENTS_SQL),
     (etl.sink_customers, etl.STORED_CUSTOMERS_SQL),
+    (etl.incremental_load, etl.TWO_LOADS_SQL),
     (streams.stream_source, streams.MESSAGES_SQL),
     (streams.parse_event_time, streams.EVENT_TIME_SQL),
     (streams.stream_join_customers, streams.MESSAGE_CUSTOMER_JOIN_SQL),
