@@ -78,3 +78,30 @@ def test_busy_cards_do_not_fill_one_task(spark, how):
     assert max(sizes) < n / 4
     assert joined.filter("cc_num = 'busy'").select(F.spark_partition_id()).distinct().count() == 8
     assert join_busy_keys(facts.limit(0), dim, "cc_num", how).count() == 0
+
+
+def test_next_month_is_scored_with_known_labels_only(spark, sf001):
+    rows = monitoring.newly_labelled(spark, sf001)
+    found = monitoring.evaluate_next_month(spark, sf001).first()
+    assert (found.n_payments, found.n_fraud) == (rows.count(), rows.filter("is_fraud = 1").count())
+    assert rows.select("trans_num").distinct().count() == found.n_payments > 0 and rows.filter("trans_time < '2025-01-01'").count() == 0
+    assert found.n_fraud < 20 or found.auc > 0.8
+    one_class = spark.createDataFrame([(0.0, 0.2, 0.0)], "label double, probability double, prediction double")
+    figures = monitoring.figures_of(one_class)
+    assert figures["auc"] is None and figures["fraud_recall"] == figures["fraud_precision"] == 0 and figures["precision"] == 1
+
+
+def test_only_numbers_count_as_carried_labels(spark):
+    # Payloads made up for the test.
+    payloads = ['{"is_fraud": 1}', '{"is_fraud": 0.0, "amt": NaN}', '{"is_fraud": "1"}', '{"is_fraud": null}', '{"is_fraud": 2}', "{}", '{"is_fraud": true}', "{"]
+    df = spark.createDataFrame([(p, i) for i, p in enumerate(payloads)], "s string, offset long").select(
+        F.col("s").cast("binary").alias("value"), F.lit(0).alias("partition"), "offset")
+    assert {(r.offset, r.label) for r in monitoring.carried_labels(df).collect()} == {(0, 1.0), (1, 0.0)}
+
+
+def test_live_accuracy_lists_scored_messages_with_a_label(spark, sf001):
+    rows = monitoring.model_vs_carried_label(spark, sf001).collect()
+    scored = {(r.partition, r.offset) for r in streams.scorable_messages(spark, sf001).collect()}
+    carried = {(r.partition, r.offset): r.label for r in monitoring.carried_labels(read_messages(spark, inputs.messages_path(sf001))).collect()}
+    assert {(r.partition, r.offset): r.label for r in rows} == {k: v for k, v in carried.items() if k in scored} != {}
+    assert all(r.agrees == (r.label == r.prediction) for r in rows)

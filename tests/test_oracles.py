@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardwatch.plans import etl, ingest, stored, streams, training
+from cardwatch.plans import etl, ingest, investigation, stored, streams, training
 from tests.compare import diff, duck, duck_rows, spark_rows
 
 CASES = [
@@ -45,6 +45,9 @@ CASES = [
     (etl.sink_transactions, etl.STORED_PAYMENTS_SQL),
     (etl.sink_customers, etl.STORED_CUSTOMERS_SQL),
     (etl.incremental_load, etl.TWO_LOADS_SQL),
+    (investigation.card_behaviour, investigation.CARD_BEHAVIOUR_SQL),
+    (investigation.common_purchase_points, investigation.COMMON_PURCHASE_POINTS_SQL),
+    (investigation.reconcile_export, investigation.RECONCILED_EXPORT_SQL),
     (streams.stream_source, streams.MESSAGES_SQL),
     (streams.parse_event_time, streams.EVENT_TIME_SQL),
     (streams.stream_join_customers, streams.MESSAGE_CUSTOMER_JOIN_SQL),
