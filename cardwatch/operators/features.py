@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import is_nan_or_null
+from cardwatch.operators.joins import join_dimension
 from cardwatch.operators.ordering import ordered_index
 
 CATEGORICAL = ["category", "merchant"]
@@ -101,11 +102,13 @@ def vector_entries(df: DataFrame, vector_col: str = "features", keep: list[str]
     return df.select(*keep, F.inline(entries)).where("value <> 0")
 
 
-def slots(df: DataFrame, preprocessor: PipelineModel, columns: list[str] = CATEGORICAL) -> DataFrame:
-    """Adds ``<col>_slot``: the one-hot slot of each value, NULL when unseen."""
-    out = df
-    for stage in _indexers(preprocessor):
-        out = stage.transform(out)
-    for c, k in zip(columns, block_sizes(preprocessor)):
-        out = out.withColumn(f"{c}_slot", F.when(F.col(f"{c}_idx") < k, F.col(f"{c}_idx").cast("int")))
-    return out
+def slots(df: DataFrame, vocab: DataFrame, columns: list[str] = CATEGORICAL) -> DataFrame:
+    """Adds ``<col>_slot``: the one-hot slot of each value, NULL when unseen.
+
+    Values are looked up in the :func:`vocabulary` table by a join, so
+    nothing is collected, however many merchants there are.
+    """
+    for c in columns:
+        known = vocab.filter(F.col("column_name") == c).select(F.col("value").alias(c), F.col("idx").alias(f"{c}_slot"))
+        df = join_dimension(df, known, c, "left")
+    return df

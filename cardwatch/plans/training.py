@@ -23,7 +23,7 @@ class Prepared:
     valid: DataFrame
     train: DataFrame
     test: DataFrame
-    preprocessor: PipelineModel
+    preprocessor: PipelineModel | None
     counts: tuple[int, int]
     rejects: DataFrame
     cached: DataFrame
@@ -33,17 +33,18 @@ class Prepared:
 
 
 def prepare(fraud: DataFrame, non_fraud: DataFrame, origins=("label",),
-            fraction: float = 0.7, seed: int = 42) -> Prepared:
+            fraction: float = 0.7, seed: int = 42, preprocess: bool = True) -> Prepared:
     """Training input as the job sees it.
 
     Latest row per key in each store (only ``origins``), minus rows with a
     NULL or NaN feature. The vocabulary and the class weights are taken
     over all valid rows, before the split; training rows are those labelled
-    0 or 1 whose ``trans_num`` hashes into the training share.
+    0 or 1 whose ``trans_num`` hashes into the training share. Without
+    ``preprocess`` no preprocessor is fitted.
     """
     rows = store.label_only_training_set(fraud, non_fraud, origins=origins).persist()
     valid = features.valid_rows(rows)
-    preprocessor = features.fit_preprocessor(valid)
+    preprocessor = features.fit_preprocessor(valid) if preprocess else None
     c = weights.class_counts(valid).first()
     counts = (c["n"], c["n_fraud"])
     weighted = weights.class_weights(valid, counts=counts).withColumn("label", F.col("is_fraud"))
@@ -251,8 +252,8 @@ def batch_score_history(spark: SparkSession, folder: str) -> DataFrame:
 def training_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The weighted training rows with their category and merchant indices."""
     configure(spark)
-    prepared = prepare(*inputs.stores(spark, folder))
-    rows = features.slots(prepared.train, prepared.preprocessor)
+    prepared = prepare(*inputs.stores(spark, folder), preprocess=False)
+    rows = features.slots(prepared.train, features.vocabulary(prepared.valid))
     return rows.select("trans_num", F.col("category_slot").alias("category_idx"),
                        F.col("merchant_slot").alias("merchant_idx"), "distance", "amt", "age",
                        "label", "class_weight")

@@ -29,7 +29,7 @@ def test_one_hot_has_a_slot_per_value_and_zero_for_unseen(spark):
     vecs = [list(r[0]) for r in pre.transform(new).select(vector_to_array("features")).collect()]
     assert vecs[0] == [1.0, 0.0, 0.0, 0.0, 1.0, 5.0, 6.0, 7.0]
     assert vecs[1] == [0.0, 0.0, 0.0, 0.0, 0.0, 5.0, 6.0, 7.0]
-    slots = features.slots(new, pre).select("category_slot", "merchant_slot").collect()
+    slots = features.slots(new, features.vocabulary(fit_rows)).select("category_slot", "merchant_slot").collect()
     assert [tuple(r) for r in slots] == [(0, 1), (None, None)]
 
 

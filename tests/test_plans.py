@@ -22,14 +22,23 @@ def test_history_scan_reads_only_needed_columns(spark, sf001):
     assert "unix_time" not in scan[0].split("ReadSchema")[1]
 
 
-def test_large_dimension_is_joined_without_a_broadcast_hint(spark, sf001):
+def test_only_busy_cards_of_a_large_dimension_are_broadcast(spark, sf001):
     from cardwatch.operators.enrich import processed_transactions
+    from cardwatch.operators.joins import BUSY_SHARE
     from cardwatch.plans import inputs
     from tests.compare import spark_rows
 
     history, dim = inputs.history(spark, sf001), inputs.dimension(spark, sf001)
     hinted = processed_transactions(history, dim)
     shuffled = processed_transactions(history, dim, max_broadcast_rows=0)
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in shuffled._jdf.queryExecution().analyzed().toString().lower()
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert "SortMergeJoin" not in _plan(hinted)
+        plan = _plan(shuffled)
+        assert plan.count("SortMergeJoin") == plan.count("BroadcastHashJoin") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    busy = history.groupBy("cc_num").count().filter(f"count * {BUSY_SHARE} > {history.count()}").count()
+    assert 0 < busy < BUSY_SHARE
     assert spark_rows(shuffled) == spark_rows(hinted)

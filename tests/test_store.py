@@ -93,3 +93,24 @@ def test_load_ids_rise_and_reruns_reuse_them(spark, tmp_path):
     second = etl.load_write_id(spark, str(tmp_path / "wh"), [older])
     assert second > first
     assert etl.load_write_id(spark, str(tmp_path / "wh"), [newer]) == first
+
+
+def test_csv_load_train_reload_and_score_from_the_stores_alone(spark, sf001, capsys):
+    """The four commands in the order they are deployed, from CSV exports; no customer file is given to the scoring."""
+    from cardwatch.__main__ import main
+    from cardwatch.sources.store import read_written
+
+    wd = work_dir(spark, "test-commands")
+    for table in ("cardholders", "card_transactions"):
+        spark.read.parquet(inputs.table_path(sf001, table)).coalesce(1).write.option("header", True).option("escape", '"').csv(f"{wd}/{table}")
+    main(["load", "--customers", f"{wd}/cardholders", "--history", f"{wd}/card_transactions", "--warehouse", f"{wd}/wh", "--as-of", "2025-01-01", "--format", "csv"])
+    main(["train", "--warehouse", f"{wd}/wh", "--runs", f"{wd}/runs"])
+    etl.load_customers(spark, inputs.table_path(sf001, "later_cardholders"), f"{wd}/wh")
+    main(["score", "--topic", inputs.messages_path(sf001), "--warehouse", f"{wd}/wh", "--runs", f"{wd}/runs", "--checkpoint", f"{wd}/ck", "--as-of", "2025-01-01"])
+    main(["settle", "--labels", inputs.table_path(sf001, "later_transactions"), "--warehouse", f"{wd}/wh"])
+    before = spark_rows(etl.read_keyed_payments(spark, f"{wd}/wh"))
+    main(["compact", "--warehouse", f"{wd}/wh"])
+    assert spark_rows(etl.read_keyed_payments(spark, f"{wd}/wh")) == before
+    assert '"changed": true' in capsys.readouterr().out
+    streamed = read_written(spark, f"{wd}/wh").filter("partition IS NOT NULL")
+    assert streamed.filter("age IS NULL").count() == 0 and {r.origin for r in streamed.select("origin").distinct().collect()} == {"label", "model"}
