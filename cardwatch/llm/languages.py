@@ -82,6 +82,8 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
                   max_texts: int = MAX_TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on a hash sample of about max_texts texts of each language; null languages and texts are left out.
 
+    A language whose sampled texts hold no letters gets no centroid and is never predicted. Without any centroid, as
+    for an empty table, every text is `und`.
     Document frequencies come from the same sample. The clustering of each language is a task of its own.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
@@ -94,17 +96,20 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
             yield pd.DataFrame({"n": [len(batch)], "df": [(ngram_counts(pa.array(batch["text"])) > 0).sum(axis=0).astype(float)]})
 
     seen = sample.mapInPandas(spread, "n long, df array<double>").toPandas()
+    unfitted = LanguageModel([UNKNOWN], np.zeros((1, FEATURES), np.float32), np.ones(FEATURES, np.float32))
     if not len(seen):
-        return LanguageModel([UNKNOWN], np.zeros((1, FEATURES), np.float32), np.ones(FEATURES, np.float32))
+        return unfitted
     weights = np.log((1 + seen["n"].sum()) / (1 + np.stack(seen["df"]).sum(axis=0))).astype(np.float32) + 1
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         counts = ngram_counts(pa.array(group["text"].sort_values()))
         counts = counts[counts.any(axis=1)]
         found = cluster(unit_rows(np.log1p(counts) * weights), CENTROIDS) if len(counts) else counts
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(found.astype(float))})
+        return pd.DataFrame({"lang": pd.Series([group["lang"].iloc[0]] * len(found), dtype=object), "centroid": pd.Series(list(found.astype(float)), dtype=object)})
 
     found = sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<double>").toPandas().sort_values("lang", kind="stable")
+    if not len(found):
+        return unfitted
     return LanguageModel(list(found["lang"]), np.stack(found["centroid"]).astype(np.float32), weights)
 
 

@@ -29,11 +29,21 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _expressions(host: Column, path: Column) -> Column:
-    """All (suffix, prefix) pairs: the host and its parent domains, and the path up to each of its slashes."""
-    labels, steps = F.split(host, r"\.", -1), F.split(path, "/", -1)
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.concat_ws(".", F.slice(labels, i, F.size(labels))))
-    prefixes = F.when(F.size(steps) > 1, F.transform(F.sequence(F.lit(1), F.size(steps) - 1),
+def _labels(host: str | Column) -> Column:
+    return F.split(host, r"\.", -1)
+
+
+def _expressions(host: Column, path: Column, most_labels: int, most_slashes: int) -> Column:
+    """(suffix, prefix) pairs: the host and its parent domains, and the path up to each of its slashes.
+
+    Suffixes and prefixes longer than those of any rule could fit none and are left out, so an address with very many
+    dots or slashes gives no more pairs than the rules are deep.
+    """
+    labels, steps = _labels(host), F.split(path, "/", -1)
+    first = F.greatest(F.lit(1), F.size(labels) - most_labels + 1)
+    suffixes = F.transform(F.sequence(first, F.size(labels)), lambda i: F.concat_ws(".", F.slice(labels, i, F.size(labels))))
+    deepest = F.least(F.size(steps) - 1, F.lit(most_slashes))
+    prefixes = F.when(deepest > 0, F.transform(F.sequence(F.lit(1), deepest),
                                                      lambda i: F.concat(F.concat_ws("/", F.slice(steps, F.lit(1), i)), F.lit("/"))))
     return F.flatten(F.transform(suffixes, lambda s: F.transform(F.coalesce(prefixes, F.array().cast("array<string>")),
                                                                  lambda p: F.concat(s, F.lit("\n"), p))))
@@ -43,7 +53,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     """Distinct addresses with host, path, rule and verdict.
 
     rules has host, path and verdict; a path begins and ends with a slash, other rules fit nothing. Of
-    fitting rules the longest wins, then the longer host, then block. Without one the verdict is the default.
+    fitting rules the longest wins, then the longer host, then block. Without one the verdict is the default. A null
+    address, or one without ://, has an empty host and path. An empty table of pages gives an empty result.
     """
     digest = lambda c: F.sha2(c, 256)
     known = (rules.where("host is not null and path is not null")
@@ -51,11 +62,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
                               "verdict", F.concat("host", "path").alias("rule")).alias("won"),
                      digest(F.concat("host", F.lit("\n"), "path")).alias("full"))
              .withColumn("short", F.substring("full", 1, PREFIX_DIGITS)))
-    if rules.count() <= MAX_BROADCAST_RULES:
+    size = rules.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(_labels("host"))).alias("labels"),
+                     F.max(F.length("path") - F.length(F.replace("path", F.lit("/")))).alias("slashes")).first()
+    if size["n"] <= MAX_BROADCAST_RULES:
         known = F.broadcast(known)
     urls = (pages.select(F.col(url).alias("url")).distinct()
             .withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url"))))
-    seen = (urls.select("url", F.explode(_expressions(F.col("host"), F.col("path"))).alias("expression"))
+    seen = (urls.select("url", F.explode(_expressions(F.col("host"), F.col("path"), size["labels"] or 0, size["slashes"] or 0)).alias("expression"))
             .select("url", digest(F.col("expression")).alias("digest"))
             .withColumn("short", F.substring("digest", 1, PREFIX_DIGITS)))
     fits = seen.join(known, "short").where("digest = full").groupBy("url").agg(F.max("won").alias("won"))
