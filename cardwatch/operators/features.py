@@ -82,16 +82,6 @@ def fit_preprocessor(df: DataFrame, labels: dict[str, list[str]] | None = None,
     return Pipeline(stages=[*indexers, encoder, assembler]).fit(df.limit(0))
 
 
-def _indexers(preprocessor: PipelineModel) -> list[StringIndexerModel]:
-    return [s for s in preprocessor.stages if isinstance(s, StringIndexerModel)]
-
-
-def block_sizes(preprocessor: PipelineModel) -> list[int]:
-    """Number of one-hot slots of each categorical block."""
-    drop = 1 if any(s.getHandleInvalid() == "error" for s in _indexers(preprocessor)) else 0
-    return [len(s.labelsArray[0]) - drop for s in _indexers(preprocessor)]
-
-
 def vector_entries(df: DataFrame, vector_col: str = "features", keep: list[str] | None = None) -> DataFrame:
     """One row per non-zero entry of a vector column: ``position, value``."""
     keep = keep or []
