@@ -9,6 +9,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.llm import (decontamination, embeddings, languages, near_duplicates, packing, pseudonyms,
                            scoring, substrings, toxicity, urls)
@@ -180,37 +181,49 @@ def test_similar_vectors_equal_brute_force(spark):
     assert all((found[500 + i].n_links, found[500 + i].component_id) == (0, 500 + i) for i in range(4))
 
 
-def test_scores_equal_brute_force_with_any_trie_size(documents, texts, empty):
+@pytest.mark.parametrize(("max_words", "ranges"), [(1 << 20, None), (1 << 20, 3), (60, 40), (0, 1)])
+def test_scores_equal_brute_force_with_any_number_of_ranges(documents, texts, max_words, ranges):
     tokens = {i: [*split(re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")), None] for i, t in texts.items()}
     learnt = [i for i in tokens if i % 3]
     count = Counter(t for i in learnt for t in tokens[i])
     pairs = Counter(p for i in learnt for p in pairwise([None, *tokens[i]]))
-    kept = Counter()
-    for (before, _), n in pairs.items():
-        kept[before] += n - 0.75
     total = count.total()
-    single = lambda t: (count[t] + 1) / (total + len(count) + 1)
-    back = lambda t: 1 - kept[t] / count[t] if count[t] else 1
-    both = lambda p: (pairs[p] - 0.75) / count[p[0]] if p in pairs else 0
-    training = documents.where("doc_id % 3 <> 0")
-    for limits in ({}, {"max_words": 60, "max_pairs": 20}, {"max_words": 0, "max_pairs": 0}):
-        found = rows_of(scoring.score_texts(documents, training, **limits))
-        for i, t in tokens.items():
-            r = found[i]
-            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(count[x] > 0 for x in t), total)
-            assert r.base_score == pytest.approx(sum(math.log10(single(x)) for x in t))
-            expected = sum(math.log10(both(p) + back(p[0]) * single(p[1])) for p in pairwise([None, *t]))
-            assert r.score == pytest.approx(expected, abs=len(t) / scoring.LEVELS)
-    assert all(r.n_known == 0 for r in scoring.score_texts(documents, empty).collect())
-    assert scoring.score_texts(empty, documents).count() == 0
+    least = next(n for n in range(1, total + 2) if sum(c >= n for c in count.values()) <= max_words)
+    rare = [c for c in count.values() if c < least]
+    base = lambda t: (count[t] + 1) / (total + len(count) + 1)
+    single = lambda t: base(t) if count[t] >= least else (sum(rare) + len(rare) + 1) / (len(rare) + 1) / (total + len(count) + 1)
+
+    def both(before, after):
+        weight = (1 + count[before]) ** -0.2
+        return (1 - weight) * pairs[before, after] / max(count[before], 1) + weight * single(after)
+
+    found = rows_of(scoring.score_texts(documents, F.col("doc_id") % 3 != 0, max_words=max_words, ranges=ranges))
+    assert found.keys() == tokens.keys()
+    for i, t in tokens.items():
+        r = found[i]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(count[x] > 0 for x in t), total)
+        assert r.base_score == pytest.approx(sum(math.log10(base(x)) for x in t))
+        assert r.score == pytest.approx(sum(math.log10(both(*p)) for p in pairwise([None, *t])), abs=len(t) / scoring.LEVELS)
+
+
+def test_scores_without_training_texts_or_documents(documents, empty):
+    assert all(r.n_known == 0 and r.score <= 0 for r in scoring.score_texts(documents, F.lit(False)).collect())
+    assert scoring.score_texts(empty, F.lit(True)).count() == 0
+
+
+def test_scores_of_null_and_repeated_keys(spark):
+    rows = spark.createDataFrame([(None, "a b"), ("x", "a b"), ("x", None), ("x", "c")], "doc_id string, text string")
+    found = scoring.score_texts(rows, F.lit(None).cast("boolean") | (F.col("text") == "a b")).collect()
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known) for r in found) == [("None", 3, 3), ("x", 1, 1), ("x", 2, 1), ("x", 3, 3)]
 
 
 def test_elias_fano_places():
     values = np.unique(np.random.default_rng(1).integers(0, 1 << 24, 5000))
-    sequence = scoring.MonotoneSequence(**scoring.MonotoneSequence.encode(values, 24))
-    place, found = sequence.at(values)
-    assert found.all() and (place == np.arange(len(values))).all()
-    assert not sequence.at(np.setdiff1d(np.arange(9000), values))[1].any()
+    for width in (3, 16, 20):
+        find = lambda x: scoring.MonotoneSequence(values, width, 1 << 24 - width).at(x >> width, x & ((1 << width) - 1))
+        place, found = find(values)
+        assert found.all() and (place == np.arange(len(values))).all()
+        assert not find(np.setdiff1d(np.arange(9000), values))[1].any()
 
 
 def test_languages_and_toxicity_on_held_out_rows(spark, data_root):
