@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hash_prefix(trans_num: str | Column = "trans_num", seed: int = 42) -> Column:
+def hash_prefix(trans_num: str | Column = "trans_num", seed: int | str = 42) -> Column:
     """First 8 hex digits of ``md5('<seed>:' || trans_num)``."""
     c = F.col(trans_num) if isinstance(trans_num, str) else trans_num
     return F.substring(F.md5(F.concat(F.lit(f"{seed}:"), c)), 1, 8)

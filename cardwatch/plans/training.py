@@ -42,7 +42,12 @@ def prepare(fraud: DataFrame, non_fraud: DataFrame, origins=("label",),
     0 or 1 whose ``trans_num`` hashes into the training share. Without
     ``preprocess`` no preprocessor is fitted.
     """
-    rows = store.label_only_training_set(fraud, non_fraud, origins=origins).persist()
+    return prepare_rows(store.label_only_training_set(fraud, non_fraud, origins=origins), fraction, seed, preprocess)
+
+
+def prepare_rows(rows: DataFrame, fraction: float = 0.7, seed: int = 42, preprocess: bool = True) -> Prepared:
+    """The same for any labelled payments with the model's inputs; every row counts."""
+    rows = rows.persist()
     valid = features.valid_rows(rows)
     preprocessor = features.fit_preprocessor(valid) if preprocess else None
     c = weights.class_counts(valid).first()
@@ -53,10 +58,10 @@ def prepare(fraud: DataFrame, non_fraud: DataFrame, origins=("label",),
                     features.feature_rejects(rows), rows)
 
 
-def fit(prepared: Prepared, partitions: int | None = None) -> PipelineModel:
+def fit(prepared: Prepared, partitions: int | None = None, **forest_params) -> PipelineModel:
     examples = prepared.preprocessor.transform(prepared.train).select(
         "trans_num", "features", "label", "class_weight")
-    return model.fit_forest(examples, partitions=partitions)
+    return model.fit_forest(examples, partitions=partitions, **forest_params)
 
 
 def holdout_scores(prepared: Prepared, preprocessor: PipelineModel, forest: PipelineModel) -> DataFrame:

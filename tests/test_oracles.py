@@ -55,6 +55,7 @@ CASES = [
     (streams.stream_rejects, streams.MESSAGE_REJECTS_SQL),
     (streams.one_hot_encode, streams.MESSAGE_SLOTS_SQL),
     (streams.stream_dual_sink, streams.RULE_SCORED_MESSAGES_SQL),
+    (streams.stream_card_bursts, streams.CARD_BURSTS_SQL),
     (ingest.rejects_by_reason, streams.REJECTS_BY_REASON_SQL),
 ]
 
@@ -67,7 +68,7 @@ def test_report_matches_sql_on_dirty_rows(spark, odd, report, sql):
     assert got == want, diff(got, want)
 
 
-@pytest.mark.parametrize("report,sql", [CASES[7], CASES[15], CASES[35]], ids=["fraud", "keyed", "load"])
+@pytest.mark.parametrize("report,sql", [CASES[7], CASES[15], CASES[35], CASES[-2]], ids=["fraud", "keyed", "load", "bursts"])
 def test_report_matches_sql_at_scale(spark, sf001, report, sql):
     cols, got = spark_rows(report(spark, sf001))
     want = duck_rows(duck(sf001), sql, cols)
