@@ -1,21 +1,23 @@
 """Benchmark passages in training texts, found by a broadcast set of word windows.
 
 Each benchmark item is cut into windows of ten words; an item with fewer is one window. The windows'
-fingerprints are broadcast in shards of bounded size, and every document is scanned once per shard.
+fingerprints are broadcast in shards of bounded size, one at a time, and every document is scanned once per shard.
 A fingerprint that matches is confirmed word by word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cardwatch.llm.texts import keep_texts, map_texts
+from cardwatch.llm.components import settle
+from cardwatch.llm.texts import keep_texts
 from cardwatch.llm.words import NOT_ALPHANUMERIC, Words, run_hashes, words
 
 WINDOW = 10
@@ -79,57 +81,75 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
             .mapInArrow(run, "hash long, size int, window binary, item string").distinct())
 
 
-def _shards(benchmark: DataFrame, item: str, text: str) -> Iterator[WindowSet]:
-    windows = benchmark_windows(benchmark, item, text)
-    n = windows.count() // SHARD_WINDOWS + 1
+def _shards(benchmark: DataFrame, item: str, text: str, shard_windows: int) -> Iterator[tuple[Broadcast, bool]]:
+    """Each shard of the benchmark's windows, broadcast, and whether it is the last. A shard goes when the next one comes."""
+    windows = settle(benchmark_windows(benchmark, item, text), "windows")
+    n = windows.count() // shard_windows + 1
     for k in range(n):
-        yield WindowSet((windows if n == 1 else windows.where(F.pmod("hash", F.lit(n)) == k)).collect())
+        shard = benchmark.sparkSession.sparkContext.broadcast(
+            WindowSet((windows if n == 1 else windows.where(F.pmod("hash", F.lit(n)) == k)).collect()))
+        yield shard, k == n - 1
+        shard.unpersist()
+
+
+def _scan(documents: DataFrame, shard: Broadcast) -> DataFrame:
+    """Adds a shard's hits to documents with the columns key, text, hits (a bit for each word), items, n_words and n_hit."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, items = batch.column(2), [set(x) for x in batch.column(3).to_pylist()]
+            hits, n_words, n_hit = [], [], []
+            for w in words(batch.column(1), NOT_ALPHANUMERIC, lower=True):
+                hit, found = shard.value.scan(w)
+                for t, names in found.items():
+                    items[w.first_text + t] |= names
+                for t, (first, last) in enumerate(zip(w.bounds[:-1].tolist(), w.bounds[1:].tolist(), strict=True)):
+                    own, old = np.packbits(hit[first:last]), before[w.first_text + t]
+                    if old.is_valid:
+                        own |= np.frombuffer(old.as_py(), np.uint8)
+                    hits.append(own.tobytes())
+                    n_words.append(last - first)
+                    n_hit.append(int(np.bitwise_count(own).sum()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(hits, pa.binary()), pa.array([sorted(x) for x in items], pa.list_(pa.string())),
+                 pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64())], names=batch.schema.names)
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-                       item: str = "item_id", item_text: str = "text") -> DataFrame:
+                       item: str = "item_id", item_text: str = "text", shard_windows: int = SHARD_WINDOWS) -> DataFrame:
     """For each document: n_words, n_hit (words inside a benchmark window) and items (sorted ids found).
 
     A null or empty text has no words. Items with equal texts are all reported; an item without an id
     marks words but is not listed. An empty benchmark hits nothing.
     """
-    context = documents.sparkSession.sparkContext
-    shards = [context.broadcast(x) for x in _shards(benchmark, item, item_text)]
-
-    def work(texts: pa.Array) -> list:
-        n_words, n_hit = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-        items: list[set[str]] = [set() for _ in range(len(texts))]
-        for w in words(texts, NOT_ALPHANUMERIC, lower=True):
-            hit = np.zeros(len(w.hashes), bool)
-            for shard in shards:
-                more, found = shard.value.scan(w)
-                hit |= more
-                for t, names in found.items():
-                    items[w.first_text + t] |= names
-            rows = slice(w.first_text, w.first_text + w.n_texts)
-            n_words[rows] = w.counts
-            n_hit[rows] = np.diff(np.concatenate(([0], np.cumsum(hit)))[w.bounds])
-        return [n_words, n_hit, [sorted(x) for x in items]]
-
-    return map_texts(documents, key, text, [T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
-                                            T.StructField("items", T.ArrayType(T.StringType()))], work)
+    count = F.lit(0).cast("long")
+    rows = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), F.lit(None).cast("binary").alias("hits"),
+                            F.array().cast("array<string>").alias("items"), count.alias("n_words"), count.alias("n_hit"))
+    for shard, last in _shards(benchmark, item, item_text, shard_windows):
+        rows = _scan(rows, shard)
+        if not last:
+            rows = settle(rows, "scanned")
+    return rows.select(F.col("key").alias(key), "n_words", "n_hit", "items")
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
-                        item_text: str = "text") -> DataFrame:
+                        item_text: str = "text", shard_windows: int = SHARD_WINDOWS) -> DataFrame:
     """The documents in which no benchmark window occurs, with all of their columns."""
-    context = documents.sparkSession.sparkContext
-    shards = [context.broadcast(x) for x in _shards(benchmark, item, item_text)]
 
-    def keep(texts: pa.Array) -> np.ndarray:
+    def keep(shard: Broadcast, texts: pa.Array) -> np.ndarray:
         clean = np.ones(len(texts), bool)
         for w in words(texts, NOT_ALPHANUMERIC, lower=True):
-            for shard in shards:
-                hit = np.flatnonzero(shard.value.scan(w)[0])
-                clean[w.first_text + np.searchsorted(w.bounds, hit, "right") - 1] = False
+            hit = np.flatnonzero(shard.value.scan(w)[0])
+            clean[w.first_text + np.searchsorted(w.bounds, hit, "right") - 1] = False
         return clean
 
-    return keep_texts(documents, text, keep)
+    for shard, last in _shards(benchmark, item, item_text, shard_windows):
+        documents = keep_texts(documents, text, partial(keep, shard))
+        if not last:
+            documents = settle(documents, "scanned")
+    return documents
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
