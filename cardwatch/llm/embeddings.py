@@ -1,28 +1,34 @@
 """Near-duplicate embeddings by an epsilon grid order join.
 
-Unit vectors are projected on a few leading principal directions and sorted by the cells of a grid whose
-side is the largest distance of a link. The sorted sequence is cut into blocks. Two blocks are compared
-only if their boxes come close enough, and within a pair of blocks the sequence intervals are halved again
-and again, leaving out intervals that are provably distant. A projection never lengthens a distance, so no
-link is lost.
+Each unit vector has an outline: its projection on a few leading principal directions, and the length of what
+the projection leaves out. Outlines are unit vectors too, and never further apart than the vectors themselves.
+They are sorted by the cells of a grid whose side is the largest distance of a link, and the sorted sequence is
+cut into blocks. Two blocks are compared only if their boxes come close enough, and within a pair of blocks the
+sequence intervals are halved again and again, leaving out intervals that are provably distant. Only vectors
+whose outlines come near another one are then fetched whole and compared exactly, so no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch.llm.components import connected_components, settle
 
 MIN_COSINE = 0.95
-#: Principal directions of the grid, and the vectors they are fitted on; both affect speed alone.
-DIRECTIONS, FIT_VECTORS = 6, 2_000
-BLOCK, LEAF = 2048, 256
+#: Principal directions of outlines and, of these, of the grid; vectors they are fitted on. They affect speed alone.
+DIRECTIONS, GRID, FIT_VECTORS = 24, 6, 2_000
+#: Outlines in a block, whole vectors of one side that a task compares at a time, and the shortest interval.
+BLOCK, PART, LEAF = 65_536, 8_192, 512
+#: Room for rounding in outlines, which are kept in single precision.
+SLACK = 1e-5
 
 
 def _matrix(vectors) -> np.ndarray:
@@ -32,47 +38,66 @@ def _matrix(vectors) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _reach(min_cosine: float) -> float:
-    """The largest distance of two linked unit vectors, with room for rounding."""
-    return float(np.sqrt(max(2 - 2 * min_cosine, 0))) + 1e-9
+def outlines(x: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Projections of unit rows on orthonormal axes, followed by the length of the rest."""
+    p = x @ axes.T
+    return np.column_stack([p, np.sqrt(np.maximum(1 - (p * p).sum(axis=1), 0))]).astype(np.float32)
 
 
-def _distant(p: np.ndarray, q: np.ndarray, reach: float) -> bool:
-    gap = np.maximum(p.min(axis=0) - q.max(axis=0), q.min(axis=0) - p.max(axis=0))
-    return float((np.maximum(gap, 0) ** 2).sum()) > reach * reach
+def _reach(min_cosine: float) -> float:
+    """The largest distance between the outlines of two linked vectors."""
+    return sqrt(max(2 - 2 * (min_cosine - SLACK), 0)) + SLACK
+
+
+def near_intervals(p: np.ndarray, q: np.ndarray, reach: float, a: slice, b: slice) -> Iterator[tuple[slice, slice]]:
+    """Pairs of short intervals of two sorted sequences that may hold links; of a sequence with itself, each pair once."""
+    one, two = p[a], q[b]
+    gap = np.maximum(np.maximum(one.min(axis=0) - two.max(axis=0), two.min(axis=0) - one.max(axis=0)), 0)
+    if float((gap * gap).sum()) > reach * reach:
+        return
+    n, m = len(one), len(two)
+    if max(n, m) <= LEAF:
+        yield a, b
+        return
+    halves = lambda s: [slice(s.start, (s.start + s.stop) // 2), slice((s.start + s.stop) // 2, s.stop)]
+    if p is q and a == b:
+        first, second = halves(a)
+        pairs = [(first, first), (first, second), (second, second)]
+    else:
+        pairs = [(part, b) for part in halves(a)] if n >= m else [(a, part) for part in halves(b)]
+    for pair in pairs:
+        yield from near_intervals(p, q, reach, *pair)
+
+
+def candidates(p: np.ndarray, q: np.ndarray, min_cosine: float) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For each two parts of two sorted sequences of outlines, where they start and which rows may have links."""
+    for i in range(0, len(p), PART):
+        for j in range(i if p is q else 0, len(q), PART):
+            one, two = np.zeros(len(p), bool), np.zeros(len(q), bool)
+            for a, b in near_intervals(p, q, _reach(min_cosine), slice(i, min(i + PART, len(p))), slice(j, min(j + PART, len(q)))):
+                near = p[a] @ q[b].T >= min_cosine - SLACK
+                if p is q and a == b:
+                    np.fill_diagonal(near, False)
+                if near.any():
+                    one[a] |= near.any(axis=1)
+                    two[b] |= near.any(axis=0)
+            if p is q and i == j:
+                one |= two
+                two[:] = False
+            yield i, j, np.flatnonzero(one), np.flatnonzero(two)
 
 
 class PairJoin:
-    """Links between two sorted sequences: their numbers per vector, and edges that connect the same vectors."""
+    """Links between two sequences of unit vectors: their numbers per vector, and edges that connect the same vectors."""
 
-    def __init__(self, ids: list[np.ndarray], copies: list[np.ndarray], x: list[np.ndarray], grid: list[np.ndarray], min_cosine: float) -> None:
-        self.ids, self.copies, self.x, self.grid = ids, copies, x, grid
-        self.min_cosine, self.reach = min_cosine, _reach(min_cosine)
+    def __init__(self, ids: list[np.ndarray], copies: list[np.ndarray], x: list[np.ndarray], min_cosine: float) -> None:
+        self.ids, self.copies, self.x, self.min_cosine = ids, copies, x, min_cosine
         self.counts = [np.zeros(len(i), np.int64) for i in ids]
         self.edges: list[tuple[np.ndarray, np.ndarray]] = []
-        self.alone = ids[0] is ids[1]
-
-    def join(self, a: slice, b: slice) -> None:
-        if _distant(self.grid[0][a], self.grid[1][b], self.reach):
-            return
-        n, m = a.stop - a.start, b.stop - b.start
-        if max(n, m) <= LEAF:
-            return self.compare(a, b)
-        halves = lambda s: [slice(s.start, (s.start + s.stop) // 2), slice((s.start + s.stop) // 2, s.stop)]
-        if self.alone and a == b:
-            first, second = halves(a)
-            for pair in ((first, first), (first, second), (second, second)):
-                self.join(*pair)
-        elif n >= m:
-            for part in halves(a):
-                self.join(part, b)
-        else:
-            for part in halves(b):
-                self.join(a, part)
 
     def compare(self, a: slice, b: slice) -> None:
         near = self.x[0][a] @ self.x[1][b].T >= self.min_cosine
-        same = self.alone and a == b
+        same = self.x[0] is self.x[1] and a == b
         if same:
             np.fill_diagonal(near, False)
         if not near.any():
@@ -94,38 +119,37 @@ class PairJoin:
         self.edges += [(one[rows], two[row[rows]]), (two[columns], two[column[columns]])]
 
 
-def _blocks(vectors: DataFrame, axes: np.ndarray, reach: float) -> DataFrame:
-    """The vectors in grid order, cut into blocks with their boxes."""
-    cells = len(axes)
+def _blocks(vectors: DataFrame, axes: np.ndarray, reach: float, parts: int) -> DataFrame:
+    """The vectors' outlines in grid order, cut into blocks with their boxes."""
+    width = len(axes) + 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                spots = np.floor(_matrix(batch.column("v").to_pylist()) @ axes.T / reach).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(spots), pa.list_(pa.int32()))], names=["v", "id", "copies", "cell"])
+                lines = outlines(_matrix(batch.column(1).to_numpy(zero_copy_only=False)), axes)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(lines), pa.list_(pa.float32())), pa.array(
+                    list(np.floor(lines[:, :GRID] / reach).astype(np.int32)), pa.list_(pa.int32()))], names=["id", "line", "cell"])
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: list[pd.DataFrame] = []
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, lines = np.empty(0, np.int64), np.empty((0, width), np.float32)
         for batch in batches:
-            kept.append(batch)
-            while sum(map(len, kept)) >= BLOCK:
-                whole = pd.concat(kept)
-                yield pack(whole[:BLOCK])
-                kept = [whole[BLOCK:]]
-        if sum(map(len, kept)):
-            yield pack(pd.concat(kept))
-
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        grid = _matrix(rows["v"]) @ axes.T
-        return pd.DataFrame({"block": [int(rows["id"].iloc[0])], "low": [grid.min(axis=0)], "high": [grid.max(axis=0)],
-                             "ids": [rows["id"].to_numpy(np.int64).tobytes()], "copies": [rows["copies"].to_numpy(np.int64).tobytes()],
-                             "x": [np.stack(rows["v"]).astype(np.float64).tobytes()]})
-
-    placed = vectors.mapInArrow(place, "v array<double>, id long, copies long, cell array<int>")
-    order = [F.col("cell")[i] for i in range(cells)]
-    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return settle(placed.repartitionByRange(parts, *order, "id").sortWithinPartitions(*order, "id").mapInPandas(
-        cut, "block long, low array<double>, high array<double>, ids binary, copies binary, x binary"), "blocks")
+            ids = np.append(ids, batch.column(0).to_numpy())
+            lines = np.append(lines, batch.column(1).flatten().to_numpy().reshape(-1, width), axis=0)
+            while len(ids) >= BLOCK:
+                yield pack(ids[:BLOCK], lines[:BLOCK])
+                ids, lines = ids[BLOCK:], lines[BLOCK:]
+        if len(ids):
+            yield pack(ids, lines)
+
+    def pack(ids: np.ndarray, lines: np.ndarray) -> pa.RecordBatch:
+        box = [pa.array([side.astype(np.float64)], pa.list_(pa.float64())) for side in (lines.min(axis=0), lines.max(axis=0))]
+        return pa.RecordBatch.from_arrays([pa.array([int(ids[0])]), *box, pa.array([ids.tobytes()]), pa.array([lines.tobytes()])],
+                                          names=["block", "low", "high", "ids", "lines"])
+
+    placed = vectors.select("id", "v").mapInArrow(place, "id long, line array<float>, cell array<int>")
+    order = [F.col("cell")[i] for i in range(min(GRID, width))]
+    return settle(placed.repartitionByRange(parts, *order, "id").sortWithinPartitions(*order, "id").select("id", "line").mapInArrow(
+        cut, "block long, low array<double>, high array<double>, ids binary, lines binary"), "blocks")
 
 
 def _block_pairs(blocks: DataFrame, reach: float) -> DataFrame:
@@ -147,7 +171,8 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     have one length. Vectors that are null, empty, zero or not finite link with nothing. Equal vectors are
     compared once and counted as often as they occur.
     """
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
+    single = isinstance(vectors.schema[vector].dataType.elementType, T.FloatType)
+    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>" if single else "array<double>").alias("v"))
     good = F.col("v").isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     distinct = settle(rows.where(F.coalesce(good, F.lit(False))).groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
     sample = distinct.orderBy(F.xxhash64("id")).limit(FIT_VECTORS).toPandas()
@@ -156,24 +181,35 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     x = _matrix(sample["v"])
     axes = np.linalg.svd(x - x.mean(axis=0), full_matrices=False)[2][:DIRECTIONS]
     reach = _reach(min_cosine)
-    blocks = _blocks(distinct, axes, reach)
+    parts = max(ceil(distinct.count() / BLOCK), ceil(2 * sqrt(vectors.sparkSession.sparkContext.defaultParallelism)))
+    blocks = _blocks(distinct, axes, reach, parts)
+
+    def screen(pair: pd.DataFrame) -> pd.DataFrame:
+        """The vectors of two blocks that may have links, for each two parts of the blocks."""
+        ids = [np.frombuffer(i, np.int64) for i in pair["ids"]]
+        lines = [np.frombuffer(i, np.float32).reshape(len(n), -1) for i, n in zip(pair["lines"], ids, strict=True)]
+        found = [pd.DataFrame({"a": ids[0][i], "b": ids[-1][j], "side": side, "place": at, "id": ids[-side][at]})
+                 for i, j, one, two in candidates(lines[0], lines[-1], min_cosine) for side, at in enumerate((one, two))]
+        return pd.concat(found)
 
     def compare(pair: pd.DataFrame) -> pd.DataFrame:
-        sides = [pair.iloc[0], pair.iloc[-1]]
-        ids, copies = ([np.frombuffer(s[c], np.int64) for s in sides] for c in ("ids", "copies"))
-        x = [_matrix(np.frombuffer(s["x"], np.float64).reshape(len(i), -1)) for s, i in zip(sides, ids, strict=True)]
-        if len(pair) == 1:
-            ids, copies, x = [ids[0]] * 2, [copies[0]] * 2, [x[0]] * 2
-        work = PairJoin(ids, copies, x, [v @ axes.T for v in x], min_cosine)
-        work.join(slice(0, len(ids[0])), slice(0, len(ids[1])))
-        parts = [pd.DataFrame({"a": i, "b": i, "n": n})[n > 0] for i, n in zip(ids, work.counts, strict=True)]
+        pair = pair.sort_values(["side", "place"])
+        sides = [rows for _, rows in pair.groupby("side")]
+        ids, copies = ([s[c].to_numpy(np.int64) for s in sides] for c in ("id", "copies"))
+        x = [_matrix(s["v"]) for s in sides]
+        lines = [outlines(v, axes) for v in x]
+        work = PairJoin([ids[0], ids[-1]], [copies[0], copies[-1]], [x[0], x[-1]], min_cosine)
+        for a, b in near_intervals(lines[0], lines[-1], reach, slice(0, len(ids[0])), slice(0, len(ids[-1]))):
+            work.compare(a, b)
+        parts = [pd.DataFrame({"a": i, "b": i, "n": n})[n > 0] for i, n in zip(work.ids, work.counts, strict=True)]
         parts += [pd.DataFrame({"a": a, "b": b, "n": 0}) for a, b in work.edges]
         return pd.concat(parts).groupby(["a", "b"], as_index=False)["n"].sum()
 
     pairs = _block_pairs(blocks, reach)
     sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-    found = settle(sides.join(blocks.drop("low", "high"), "block").groupBy("a", "b").applyInPandas(
-        lambda key, pair: compare(pair), "a long, b long, n long"), "links")
+    near = settle(sides.join(blocks.drop("low", "high"), "block").groupBy("a", "b").applyInPandas(
+        lambda pair: screen(pair), "a long, b long, side int, place int, id long"), "candidates")
+    found = settle(near.join(distinct, "id").groupBy("a", "b").applyInPandas(lambda pair: compare(pair), "a long, b long, n long"), "links")
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     groups = distinct.join(links, "id", "left").join(connected_components(found.select("a", "b")), "id", "left").select(
         "v", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))

@@ -181,6 +181,21 @@ def test_similar_vectors_equal_brute_force(spark):
     assert all((found[500 + i].n_links, found[500 + i].component_id) == (0, 500 + i) for i in range(4))
 
 
+def test_outlines_lose_no_link_between_any_parts():
+    random_ = np.random.default_rng(8)
+    x = np.repeat(random_.normal(size=(3_000, 12)), 3, axis=0) + random_.normal(size=(9_000, 12)) * 0.15
+    x = x[np.argsort(x[:, 0])] / np.linalg.norm(x[np.argsort(x[:, 0])], axis=1, keepdims=True)
+    lines = embeddings.outlines(x, np.eye(12)[:5])
+    near = x @ x.T >= 0.95
+    np.fill_diagonal(near, False)
+    found = {(i, j): (set(one), set(two)) for i, j, one, two in embeddings.candidates(lines, lines, 0.95)}
+    assert len(found) == 3 and near.any()
+    for a, b in np.argwhere(np.triu(near)):
+        i, j = a // embeddings.PART * embeddings.PART, b // embeddings.PART * embeddings.PART
+        one, two = found[i, j]
+        assert a in one and b in (one if i == j else two)
+
+
 @pytest.mark.parametrize(("max_words", "ranges"), [(1 << 20, None), (1 << 20, 3), (60, 40), (0, 1)])
 def test_scores_equal_brute_force_with_any_number_of_ranges(documents, texts, max_words, ranges):
     tokens = {i: [*split(re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")), None] for i, t in texts.items()}
