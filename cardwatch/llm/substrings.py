@@ -1,8 +1,12 @@
 """Removal of passages of twenty words or more that already occur earlier in the corpus.
 
-A first pass picks anchors, short word runs chosen so that equal passages pick equal ones, and notes in a
-bitmap of fixed size which of them occur more than once. Only windows round such anchors can repeat, so only
-these are sorted by fingerprint; the first window of each fingerprint stays and the others mark their words.
+Every window of twenty words has an anchor, the short word run in it with the smallest fingerprint, so equal
+windows have equal anchors. A first pass notes in bitmaps of fixed size which anchors occur more than once; only
+windows round these can repeat. Neighbouring windows with one anchor form a passage of at most 32 words, and
+passages are dealt to tasks by anchor. A task streams the passages of an anchor, in the order of the corpus,
+through a suffix automaton of those before: where the matching run has twenty words, a window repeats. Whole
+copies of a passage are recognised by fingerprint, and words are told apart by 32 bits within the passages of an
+anchor. Anchors too frequent for one automaton have their windows dealt and compared one by one.
 A full bitmap costs time and never changes a result.
 """
 
@@ -15,14 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.automata import SuffixAutomaton
 from cardwatch.llm.bitmaps import MAP_BITS, bitmap_of, marked
+from cardwatch.llm.components import settle
 from cardwatch.llm.words import WHITE_SPACE, Words, mix, run_hashes, words
 
 WINDOW, ANCHOR = 20, 8
+#: The most passages that one automaton takes; it then holds some hundred megabytes.
+MAX_PASSAGES = 10_000
 
 
-def anchor_slots(w: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For each window the bitmap slot of its smallest word run, and where that run starts."""
+def anchors(w: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each window the fingerprint of its anchor, and where that starts."""
     runs = mix(run_hashes(w.hashes, ANCHOR))
     n = max(len(w.hashes) - WINDOW + 1, 0)
     best, at = runs[:n].copy(), np.arange(n)
@@ -31,7 +39,12 @@ def anchor_slots(w: Words) -> tuple[np.ndarray, np.ndarray]:
         less = other < best
         best[less] = other[less]
         at[less] = np.flatnonzero(less) + shift
-    return (best >> np.uint64(3)).astype(np.int64) & ((1 << MAP_BITS) - 1), at
+    return best, at
+
+
+def slots_of_anchors(anchor: np.ndarray) -> np.ndarray:
+    """The bit that stands for each anchor."""
+    return (anchor >> np.uint64(3)).astype(np.int64) & ((1 << MAP_BITS) - 1)
 
 
 def whole_windows(w: Words) -> np.ndarray:
@@ -39,73 +52,115 @@ def whole_windows(w: Words) -> np.ndarray:
     return np.flatnonzero(np.repeat(w.bounds[1:], w.counts)[: max(len(w.hashes) - WINDOW + 1, 0)] - np.arange(max(len(w.hashes) - WINDOW + 1, 0)) >= WINDOW)
 
 
-def repeated_anchors(documents: DataFrame, text: str) -> np.ndarray:
-    """Bitmap of the slots whose anchors occur at more than one place."""
+def repeated_anchors(documents: DataFrame, text: str, max_passages: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps of the anchors that occur at more than one place, and at more than max_passages places."""
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.empty(0, np.int64)]
             for w in words(batch.column(0), WHITE_SPACE):
-                slot, at = anchor_slots(w)
+                anchor, at = anchors(w)
                 whole = whole_windows(w)
-                found.append(slot[whole][np.unique(at[whole], return_index=True)[1]])
+                found.append(slots_of_anchors(anchor[whole][np.unique(at[whole], return_index=True)[1]]))
             slot, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(n > 1)], names=["slot", "again"])
+            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(n.astype(np.int64))], names=["slot", "n"])
 
-    seen = (documents.select(F.col(text).cast("string")).mapInArrow(slots, "slot int, again boolean").groupBy("slot")
-            .agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("slot"))
-    return bitmap_of(seen)
+    seen = settle(documents.select(F.col(text).cast("string")).mapInArrow(slots, "slot int, n long").groupBy("slot")
+                  .agg(F.sum("n").alias("n")).where("n > 1"), "anchors")
+    return bitmap_of(seen.select("slot")), bitmap_of(seen.where(F.col("n") > max_passages).select("slot"))
 
 
-def repeated_windows(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """id and starts, the places of the document's windows that occur earlier in the corpus."""
-    bitmap = documents.sparkSession.sparkContext.broadcast(repeated_anchors(documents, text))
+def passages(w: Words, repeated: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
+    """group, digest, first window, number of windows, and number of words to compare of each passage that may repeat.
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Passages can only have equal windows within a group. Windows of frequent anchors are passages and groups of their
+    own, told apart by fingerprint alone.
+    """
+    anchor, at = anchors(w)
+    whole = whole_windows(w)
+    slot = slots_of_anchors(anchor[whole])
+    likely = marked(repeated, slot)
+    whole, alone = whole[likely], marked(frequent, slot[likely])
+    if not len(whole):
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), whole, whole, whole
+    # an anchor's windows are neighbours, and two documents' windows never are
+    starts = np.flatnonzero(np.append(True, (at[whole][1:] != at[whole][:-1]) | (np.diff(whole) > 1) | alone[1:]))
+    n = np.diff(np.append(starts, len(whole)))
+    first = whole[starts]
+    windows = run_hashes(w.hashes, WINDOW)
+    digest = mix(windows[first] * np.uint64(0xA24BAED4963EE407) + mix(windows[first + n - 1] + n.astype(np.uint64)))
+    return np.where(alone[starts], windows[first], anchor[first]), digest, first, n, np.where(alone[starts], 0, n + WINDOW - 1)
+
+
+def repeated_windows(documents: DataFrame, key: str, text: str, max_passages: int) -> DataFrame:
+    """id and runs, the places of the document's windows that occur earlier in the corpus: first ones and numbers."""
+    bitmaps = documents.sparkSession.sparkContext.broadcast(repeated_anchors(documents, text, max_passages))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for w in words(batch.column(1), WHITE_SPACE):
-                slot, _ = anchor_slots(w)
-                whole = whole_windows(w)
-                slot = slot[whole]
-                at = whole[marked(bitmap.value, slot)]
-                document = np.searchsorted(w.bounds, at, "right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(run_hashes(w.hashes, WINDOW)[at].view(np.int64)), pa.array(ids[w.first_text + document]),
-                                                  pa.array((at - w.bounds[document]).astype(np.int32))], names=["window", "id", "start"])
+                group, digest, first, n, size = passages(w, *bitmaps.value)
+                document = np.searchsorted(w.bounds, first, "right") - 1
+                owner, start = ids[w.first_text + document], first - w.bounds[document]
+                order = np.lexsort((start, owner, digest, group))
+                again = np.zeros(len(order), bool)
+                again[order[1:]] = (group[order[1:]] == group[order[:-1]]) & (digest[order[1:]] == digest[order[:-1]])
+                # copies of a passage at hand are settled here, and need not meet the others of their group
+                group = np.where(again, mix(owner.astype(np.uint64)), group)
+                short = w.hashes.astype(np.uint32)
+                held = [None if a else short[i : i + m].tobytes() for a, i, m in zip(again.tolist(), first.tolist(), size.tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(group.view(np.int64)), pa.array(digest.view(np.int64)), pa.array(owner, pa.int64()), pa.array(start.astype(np.int32)),
+                    pa.array(n.astype(np.int32)), pa.array(held, pa.binary())], names=["group", "digest", "id", "start", "n", "words"])
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        last, seen, waiting, automaton = None, set(), b"", None
         for batch in batches:
-            if batch.num_rows:
-                window = batch.column(0).to_numpy()
-                again = np.append(last is not None and window[0] == last, window[1:] == window[:-1])
-                last = window[-1]
-                yield batch.select([1, 2]).filter(pa.array(again))
-
-    found = documents.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(candidates, "window long, id long, start int")
-    return (found.repartition("window").sortWithinPartitions("window", "id", "start").mapInArrow(later, "id long, start int")
-            .groupBy("id").agg(F.collect_list("start").alias("starts")))
-
-
-def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+            found: list[tuple[int, int, int]] = []
+            for group, digest, owner, start, n, held in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if held is None:
+                    found.append((owner, start, n))
+                elif group != last:
+                    last, seen, waiting, automaton = group, {digest}, held, None
+                elif digest in seen:
+                    found.append((owner, start, n))
+                else:
+                    if automaton is None:
+                        automaton = SuffixAutomaton()
+                        automaton.add(np.frombuffer(waiting, np.uint32).tolist())
+                    passage = np.frombuffer(held, np.uint32).tolist()
+                    found += [(owner, start + i, 1) for i, length in enumerate(automaton.matches(passage)[WINDOW - 1 :]) if length >= WINDOW]
+                    automaton.add(passage)
+                    seen.add(digest)
+            columns = zip(*found, strict=True) if found else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)], names=["id", "start", "n"])
+
+    found = documents.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(
+        likely, "group long, digest long, id long, start int, n int, words binary")
+    return (found.repartition("group").sortWithinPartitions("group", "id", "start").mapInArrow(later, "id long, start int, n int")
+            .groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
+
+
+def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", max_passages: int = MAX_PASSAGES) -> DataFrame:
     """key, n_words, n_removed and text, the words that are left with one space between them.
 
-    Keys are whole numbers and unique. A null text has no words and becomes empty.
+    Keys are whole numbers and unique. A null text has no words and becomes empty. max_passages affects speed and memory alone.
     """
     rows = documents.select(F.col(key), F.col(text).cast("string").alias("text"))
-    marked = rows.join(repeated_windows(documents, key, text), F.col(key) == F.col("id"), "left").select(key, "text", "starts")
+    marked = rows.join(repeated_windows(documents, key, text, max_passages), F.col(key) == F.col("id"), "left").select(key, "text", "runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, texts = [], [], []
             for w in words(batch.column(1), WHITE_SPACE):
                 for t, (first, last) in enumerate(zip(w.bounds[:-1].tolist(), w.bounds[1:].tolist(), strict=True)):
-                    starts = batch.column(2)[w.first_text + t]
+                    runs = batch.column(2)[w.first_text + t]
                     edge = np.zeros(last - first + 1, np.int64)
-                    if starts.is_valid:
-                        at = starts.values.to_numpy()
-                        edge[at] += 1
-                        edge[at + WINDOW] -= 1
+                    if runs.is_valid:
+                        start, n = (c.to_numpy() for c in runs.values.flatten())
+                        edge[start] += 1
+                        edge[start + n + WINDOW - 1] -= 1
                     left = np.flatnonzero(np.cumsum(edge[:-1]) == 0) + first
                     texts.append(b" ".join([w.word(i) for i in left.tolist()]))
                     sizes.append(last - first)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm import (decontamination, embeddings, languages, near_duplicates, packing, pseudonyms,
                            scoring, substrings, toxicity, urls)
+from cardwatch.llm.automata import SuffixAutomaton
 
 TEXT = "doc_id long, text string, n_words string"  # the extra column clashes with results' names
 
@@ -52,8 +53,19 @@ def split(text):
     return re.findall("[^\x20\x09-\x0d]+", text or "")
 
 
-def test_repeated_passages_equal_brute_force(documents, texts, empty):
-    found, seen = rows_of(substrings.remove_repeated_passages(documents)), set()
+def test_matching_runs_of_a_suffix_automaton_equal_brute_force():
+    random_ = random.Random(3)
+    for _ in range(200):
+        texts, automaton = [random_.choices("abc", k=random_.randrange(12)) for _ in range(4)], SuffixAutomaton()
+        for i, text in enumerate(texts):
+            held = {tuple(t[a:b]) for t in texts[:i] for b in range(len(t) + 1) for a in range(b + 1)} | {()}
+            assert automaton.matches(text) == [max(n for n in range(b + 1) if tuple(text[b - n : b]) in held) for b in range(1, len(text) + 1)]
+            automaton.add(text)
+
+
+@pytest.mark.parametrize("max_passages", [10_000, 3, 0])
+def test_repeated_passages_equal_brute_force(documents, texts, empty, max_passages):
+    found, seen = rows_of(substrings.remove_repeated_passages(documents, max_passages=max_passages)), set()
     for i in sorted(texts):
         words, hit = split(texts[i]), set()
         for j in range(len(words) - 19):
