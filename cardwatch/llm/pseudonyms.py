@@ -7,7 +7,9 @@ stay different. Everything is a SQL expression; no row leaves the JVM.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,11 +155,21 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFram
     return documents.withColumn(SECRET, secret).withColumn(text, F.when(F.col(text).rlike(r"[0-9@]"), joined).otherwise(F.col(text))).drop(SECRET)
 
 
+@cache
+def _application_key(application: str) -> str:
+    """A random secret for one application. It is kept in this process alone, so neither settings nor event logs show it."""
+    return secrets.token_hex(32)
+
+
 def secret_key(spark: SparkSession) -> str:
-    """The setting spark.cardwatch.pseudonymKey. Only local sessions may leave it unset and use a key that is no secret."""
+    """The setting spark.cardwatch.pseudonymKey, which links values across applications.
+
+    Without it, a cluster's application gets a random secret of its own: its pseudonyms agree with each other and nobody
+    can undo them. Local sessions use a key that is no secret.
+    """
     key = spark.conf.get("spark.cardwatch.pseudonymKey", None)
     if not key and not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.cardwatch.pseudonymKey to a secret; without it, pseudonyms could be undone by anyone")
+        return _application_key(spark.sparkContext.applicationId)
     return key or "cardwatch"
 
 

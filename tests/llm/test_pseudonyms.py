@@ -4,7 +4,6 @@ import datetime as dt
 import hashlib
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.llm import pseudonyms
@@ -67,10 +66,21 @@ def test_edges_and_the_hidden_key(spark):
     assert "unseen" not in plans.toString() + plans.executedPlan().toString()
 
 
-def test_a_cluster_needs_a_secret(spark):
+def cluster(spark, application):
     class Cluster:
-        conf, sparkContext = spark.conf, type("Context", (), {"master": "yarn"})
+        conf, sparkContext = spark.conf, type("Context", (), {"master": "yarn", "applicationId": application})
+
+    return Cluster
 
-    with pytest.raises(ValueError, match="pseudonymKey"):
-        pseudonyms.secret_key(Cluster)
-    assert pseudonyms.secret_key(spark)
+
+def test_a_cluster_needs_a_secret(spark):
+    one, other = cluster(spark, "app-1"), cluster(spark, "app-2")
+    key = pseudonyms.secret_key(one)
+    assert re.fullmatch("[0-9a-f]{64}", key) and key == pseudonyms.secret_key(one)
+    assert len({key, pseudonyms.secret_key(other), pseudonyms.secret_key(spark)}) == 3
+    assert key not in str(spark.sql("SET").collect())
+    spark.conf.set("spark.cardwatch.pseudonymKey", "chosen")
+    try:
+        assert pseudonyms.secret_key(one) == pseudonyms.secret_key(other) == "chosen"
+    finally:
+        spark.conf.unset("spark.cardwatch.pseudonymKey")
