@@ -84,3 +84,12 @@ def test_a_cluster_needs_a_secret(spark):
         assert pseudonyms.secret_key(one) == pseudonyms.secret_key(other) == "chosen"
     finally:
         spark.conf.unset("spark.cardwatch.pseudonymKey")
+
+
+def test_addresses_and_words_of_any_length(spark):
+    """A domain of thousands of labels, and a long word that might begin an address; both are made up."""
+    texts = ["write to x@y." + "b." * 20_000 + "com.", "1" + "a" * 300_000, "a@b.com1x@y.org-c..", "x@y.c, x@-.de"]
+    new = hidden(spark, texts)
+    mail = r"user[0-9a-f]{16}@example\.invalid"
+    assert re.fullmatch(rf"write to {mail}\.", new[0]) and new[1] == texts[1]
+    assert re.fullmatch(rf"{mail}{mail}-c\.\.", new[2]) and re.fullmatch(rf"x@y\.c, {mail}", new[3])
