@@ -6,7 +6,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from cardwatch.operators import features
+from cardwatch.operators import features, model
 from cardwatch.operators.metrics import rank_auc
 from cardwatch.plans import stored, training
 from cardwatch.session import work_dir
@@ -132,3 +132,14 @@ def test_training_keeps_its_rejects(spark, trained):
     bad = rejects.filter(F.col("age").isNotNull() & ~F.isnan("amt") & F.col("amt").isNotNull()
                          & ~F.isnan("distance") & F.col("distance").isNotNull())
     assert bad.count() == 0
+
+
+def test_few_rows_are_trained_in_few_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        assert [model.forest_partitions(spark.range(n)) for n in (0, 100, 800_001, 50_000_000)] == [16, 16, 17, 200]
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        assert model.forest_partitions(spark.range(800_001)) == 4
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
