@@ -218,13 +218,14 @@ def score_range(rows: pa.Table, known: Lexicon) -> pa.Table:
     cost = costs(np.zeros(len(word)), n_context[context], single[word])
     cost[found] = stored[place[found]]
 
-    rare = np.where(contexts < 0, n_context, 0)[context]  # the numbered ones are summed where the text is read
+    rare = np.where(contexts < 0, n_context, 0)  # the numbered ones are summed where the text is read
+    rare, rare_log = (rare > 0)[context], np.log10(rare + 1.0)[context]
     ends = np.cumsum(sizes)
     bodies, lengths = [], []
     for first, last in zip((ends - sizes).tolist(), ends.tolist(), strict=True):
         texts, back = np.unique(text[first:last], return_inverse=True)
         total = lambda x: np.bincount(back, x[first:last], len(texts))
-        bodies.append(pack(texts, total(cost).astype(np.int64), total(rare > 0).astype(np.int32), total(np.log10(rare + 1.0))))
+        bodies.append(pack(texts, total(cost).astype(np.int64), total(rare).astype(np.int32), total(rare_log)))
         lengths.append(len(texts))
     columns = {"n": pa.array(lengths, pa.int32()), "body": pa.array(bodies, pa.binary())}
     for name, column in columns.items():

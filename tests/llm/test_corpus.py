@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -238,6 +239,16 @@ def test_scores_without_training_texts_or_documents(documents, empty):
     assert scoring.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_a_range_is_scored_in_time_proportional_to_its_pairs(monkeypatch):
+    blocks, pairs, log10, taken = 50, 40, np.log10, []
+    known = scoring.Lexicon(pa.table({c: pa.array([], pa.int64()) for c in ("word", "n", "seen")}), 1, (9, 3), 9, 3, 1.0)
+    body = scoring.pack(-1 - np.arange(pairs), -1 - np.arange(pairs), np.ones(pairs, np.uint32))
+    rows = pa.table({"n": pa.array([pairs] * blocks, pa.int32()), "body": [body] * blocks, "tokens": pa.nulls(blocks, pa.list_(pa.int64()))})
+    monkeypatch.setattr(np, "log10", lambda x: taken.append(np.size(x)) or log10(x))
+    assert scoring.score_range(rows, known)["n"].to_pylist() == [1] * blocks
+    assert sum(taken) <= 4 * blocks * pairs
+
+
 def test_scores_of_null_and_repeated_keys(spark):
     rows = spark.createDataFrame([(None, "a b"), ("x", "a b"), ("x", None), ("x", "c")], "doc_id string, text string")
     found = scoring.score_texts(rows, F.lit(None).cast("boolean") | (F.col("text") == "a b")).collect()
