card_behaviour: one pass over the payments instead of three joined ones

Symptom: card_behaviour shuffled 990 MB for 60 MB of payments, and removed repeated exports three times.
Evidence: the plan had 11 exchanges: the days and first visits each read and deduplicated the history again, and all payments were shuffled anew for each of the two joins.
Fix: windows over card and day rule out most candidates, and the earlier payment and first visit are then looked up by further windows over the same rows, so no join is left. A busy card's payments still spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1331 -> 679 s, shuffle 10.33 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.52 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 15768 -> 11080 s, shuffle 63.20 -> 30.79 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 3.13 GB, longest task 172 -> 152 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1588 -> 1052 s, shuffle 9.94 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.52 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 352 -> 336 MB.

@@ -29,31 +29,41 @@ def card_behaviour(payments: DataFrame) -> DataFrame:
 
     A busy card may hold a large share of all payments, so no window spans a
     whole card: payments are looked at by card and day, next to those of the
-    day before, and what lies further back comes from tables with one row
-    per card and active day, and per card and merchant.
+    day before. What lies further back is looked up among each day's first and
+    last payments, and among those that no earlier one at their merchant has
+    ruled out yet.
     """
     at = F.unix_timestamp("trans_time")
     rows = payments.select("trans_num", "cc_num", "trans_time", "merchant", "amt", "merch_lat", "merch_long",
                            at.alias("_at"), F.floor(at / DAY).alias("_day"))
-    # every payment is also shown to the next day's windows, where it is no row of its own
-    shown = rows.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_later")).withColumn("_day", F.col("_day") + F.col("_later"))
-    same_days = Window.partitionBy("cc_num", "_day").orderBy("_at")
-    last_day = same_days.rangeBetween(-DAY, -1)
+    # the next day's windows also see each payment's time and amount, in a row that is no payment of its own
+    own = F.col("_later") == 0
+    shown = rows.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_later")).select(
+        "cc_num", (F.col("_day") + F.col("_later")).alias("_day"), "_at", "amt", "_later",
+        *[F.when(own, F.col(c)).alias(c) for c in ("trans_num", "trans_time", "merchant", "merch_lat", "merch_long")])
+    same_day = Window.partitionBy("cc_num", "_day").orderBy("_at")
+    last_day = same_day.rangeBetween(-DAY, -1)
+    recent = shown.withColumns({
+        "n_day": F.count(F.lit(1)).over(last_day),
+        "amt_day": F.coalesce(F.sum(F.nanvl("amt", F.lit(0.0))).over(last_day), F.lit(0.0)),
+        "_ends_day": F.col("_at") == F.max("_at").over(same_day.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    })
+    # in a step of its own: what a window aggregates is computed before the shuffle, and would travel beside its columns
     place = F.struct("_at", "trans_num", "merch_lat", "merch_long")
-    recent = (shown.withColumn("n_day", F.count(F.lit(1)).over(last_day))
-              .withColumn("amt_day", F.coalesce(F.sum(F.nanvl("amt", F.lit(0.0))).over(last_day), F.lit(0.0)))
-              .withColumn("_last", F.max(place).over(same_days.rangeBetween(Window.unboundedPreceding, -1)))
-              .filter("_later = 0"))
-    days = rows.groupBy("cc_num", "_day").agg(F.max(place).alias("_end"))
-    before = days.select("cc_num", "_day", F.lag("_end").over(Window.partitionBy("cc_num").orderBy("_day")).alias("_earlier"))
-    first_visits = rows.groupBy("cc_num", F.col("merchant").alias("_merchant")).agg(F.min("_at").alias("_first"))
-    same_merchant = (recent["cc_num"] == first_visits["cc_num"]) & recent["merchant"].eqNullSafe(first_visits["_merchant"])
-    found = (recent.join(first_visits, same_merchant).drop(first_visits["cc_num"])
-             .join(before, ["cc_num", "_day"]).withColumn("_last", F.coalesce("_last", "_earlier")))
-    return found.select(
-        "trans_num", "cc_num", "trans_time", "n_day", "amt_day", (F.col("_at") - F.col("_last")["_at"]).alias("secs_since_last"),
-        haversine_km(F.col("_last")["merch_lat"], F.col("_last")["merch_long"], "merch_lat", "merch_long").alias("km_from_last"),
-        (F.col("_at") == F.col("_first")).alias("new_merchant"))
+    recent = recent.withColumn("_last", F.max(F.when(own, place)).over(same_day.rangeBetween(Window.unboundedPreceding, -1))).filter(own)
+
+    # a card's first and last payments of all days meet; the others stay with their day, which spreads busy cards out
+    inner = F.col("_last").isNotNull() & ~F.col("_ends_day")
+    earlier = Window.partitionBy("cc_num", "_inner_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    found = (recent.withColumn("_inner_day", F.when(inner, F.col("_day")))
+             .withColumn("_last", F.coalesce("_last", F.max(place).over(earlier)))
+             .select("trans_num", "cc_num", "trans_time", "merchant", "n_day", "amt_day", "_at", "_day", "_inner_day",
+                     (F.col("_at") - F.col("_last")["_at"]).alias("secs_since_last"),
+                     haversine_km(F.col("_last")["merch_lat"], F.col("_last")["merch_long"], "merch_lat", "merch_long").alias("km_from_last"))
+             .withColumn("_maybe_new", F.col("_at") == F.min("_at").over(Window.partitionBy("cc_num", "_inner_day", "merchant"))))
+    visits = Window.partitionBy("cc_num", "merchant", F.when(~F.col("_maybe_new"), F.col("_day")))
+    return found.select("trans_num", "cc_num", "trans_time", "n_day", "amt_day", "secs_since_last", "km_from_last",
+                        (F.col("_maybe_new") & (F.col("_at") == F.min("_at").over(visits))).alias("new_merchant"))
 
 
 def common_purchase_points(payments: DataFrame, days: int = 30) -> DataFrame:
