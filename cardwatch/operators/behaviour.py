@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import compose_trans_time, haversine_km
-from cardwatch.operators.joins import join_dimension
+from cardwatch.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from cardwatch.operators.keyed import last_in_file_order
 
 DAY = 86_400
@@ -66,14 +66,20 @@ def card_behaviour(payments: DataFrame) -> DataFrame:
                         (F.col("_maybe_new") & (F.col("_at") == F.min("_at").over(visits))).alias("new_merchant"))
 
 
-def common_purchase_points(payments: DataFrame, days: int = 30) -> DataFrame:
+def common_purchase_points(payments: DataFrame, days: int = 30, max_frauds: int | None = None) -> DataFrame:
     """For each merchant, how many cards paid there, and how many of those had their first fraud within ``days`` after.
 
     Payments at or after a card's first fraud say nothing about where its
-    data was taken and are left out, as are fraudulent ones.
+    data was taken and are left out, as are fraudulent ones. ``max_frauds``,
+    if known, is at least the number of fraudulent payments; while it is
+    small, the defrauded cards need not be counted before they are joined.
     """
-    first_fraud = payments.filter("is_fraud = 1").groupBy("cc_num").agg(F.min("trans_time").alias("_fraud"))
-    visits = join_dimension(payments.filter("is_fraud = 0").select("cc_num", "merchant", "trans_time"), first_fraud, "cc_num", "left")
+    # by merchant first, so that both sides of the join need the same columns and Spark prepares the payments once
+    first_fraud = (payments.filter("is_fraud = 1").groupBy("cc_num", "merchant").agg(F.min("trans_time").alias("_fraud"))
+                   .groupBy("cc_num").agg(F.min("_fraud").alias("_fraud")))
+    few = max_frauds is not None and max_frauds <= DEFAULT_BROADCAST_ROWS
+    visits = join_dimension(payments.filter("is_fraud = 0").select("cc_num", "merchant", "trans_time"), first_fraud, "cc_num", "left",
+                            dim_rows=max_frauds if few else None)
     visits = visits.filter(F.col("_fraud").isNull() | (F.col("trans_time") < F.col("_fraud")))
     soon = F.coalesce(F.unix_timestamp("_fraud") - F.unix_timestamp("trans_time") <= days * DAY, F.lit(False))
     cards = visits.groupBy("merchant", "cc_num").agg(F.max(soon).alias("_soon"))

@@ -25,7 +25,8 @@ def card_behaviour(spark: SparkSession, folder: str) -> DataFrame:
 
 def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
     """Merchants by the share of their cards that were defrauded soon after."""
-    return behaviour.common_purchase_points(behaviour.current_payments(inputs.history(spark, folder, with_order=True)))
+    history = inputs.history(spark, folder, with_order=True)
+    return behaviour.common_purchase_points(behaviour.current_payments(history), max_frauds=history.filter("is_fraud = 1").count())
 
 
 def reconcile_export(spark: SparkSession, folder: str) -> DataFrame:

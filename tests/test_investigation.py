@@ -1,4 +1,4 @@
-"""Card behaviour against brute force, on busy cards, ties and missing values."""
+"""Analysts' reports against brute force, on busy cards, ties and missing values."""
 
 import datetime as dt
 import math
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import haversine_km
 from cardwatch.operators import behaviour
+from cardwatch.plans import investigation
 
 PAYMENT = "trans_num string, cc_num string, trans_time timestamp, merchant string, amt double, merch_lat double, merch_long double"
 
@@ -66,3 +67,33 @@ def test_card_behaviour_spreads_a_busy_card(spark):
     finally:
         spark.conf.set(merges, "true")
     assert sum(sizes) == n and max(sizes) < n / 4
+
+
+@pytest.mark.parametrize("max_frauds", [None, 400, 10**9])
+def test_common_purchase_points_equal_brute_force(spark, max_frauds):
+    draw, start, day = np.random.default_rng(5), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), 86_400
+    some = lambda *values: values[draw.integers(len(values))]
+    # payments made up for the test: some exactly 30 days before a card's first fraud, or in the same second
+    rows = [(f"c{draw.integers(60)}", some("x", "X", "y", "", None), start + dt.timedelta(seconds=int(some(0, 1, 9 * day, 30 * day, 30 * day + 1, 50 * day))),
+             some(0, 0, 0, 0, 0, 1, None)) for _ in range(400)]
+    frauds, visits = {}, {}
+    for card, _, at, fraud in rows:
+        if fraud == 1:
+            frauds[card] = min(at, frauds.get(card, at))
+    for card, merchant, at, fraud in rows:
+        if fraud == 0 and (card not in frauds or at < frauds[card]):
+            soon = card in frauds and (frauds[card] - at).total_seconds() <= 30 * day
+            cards = visits.setdefault(merchant, {})
+            cards[card] = cards.get(card, False) or soon
+    payments = spark.createDataFrame(rows, "cc_num string, merchant string, trans_time timestamp, is_fraud int")
+    found = behaviour.common_purchase_points(payments, max_frauds=max_frauds).collect()
+    assert {r.merchant: (r.n_cards, r.n_defrauded, r.rate) for r in found} == {
+        m: (len(c), sum(c.values()), sum(c.values()) / len(c)) for m, c in visits.items()}
+    assert len(found) == len(visits) == 5
+    assert behaviour.common_purchase_points(payments.limit(0), max_frauds=max_frauds).count() == 0
+
+
+def test_common_purchase_points_prepare_payments_once(spark, sf001):
+    found = investigation.common_purchase_points(spark, sf001)
+    found.collect()
+    assert "ReusedExchange" in plan_of(found)
