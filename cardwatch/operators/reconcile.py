reconcile_export: known payment ids are grouped with the rest instead of joined

Symptom: reconcile_export shuffled 111 MB for 80 MB of input.
Evidence: two thirds of it were the ids of the payment history, which were shuffled once to drop repeats and again for a join that only looks up unpublished payments.
Fix: the ids now take part in the grouping by payment that the report needs anyway, so they are shuffled once, and the second join and its sorts are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 345 -> 321 s, shuffle 1.12 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 177 -> 201 MB; at 6 GB of input CPU 1057 -> 890 s, shuffle 6.74 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 244 -> 302 MB; with hot keys, at 1 GB of input CPU 335 -> 301 s, shuffle 1.12 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 177 -> 201 MB.

@@ -21,14 +21,16 @@ def reconcile(exported: DataFrame, published: DataFrame, corrected: DataFrame) -
     values = F.struct(*COMPARED)
     both = (published.filter(F.col("trans_num").isNotNull()).select("trans_num", values.alias("_sent"))
             .join(exported.select("trans_num", values.alias("_exported")), "trans_num", "full"))
-    same = [F.bool_or(F.col("_sent")[c].eqNullSafe(F.col("_exported")[c])).alias(c) for c in COMPARED]
-    sides = both.groupBy("trans_num").agg(F.bool_or(F.col("_sent").isNotNull()).alias("_on_topic"),
-                                          F.bool_or(F.col("_exported").isNotNull()).alias("_in_export"), *same)
+    same = [F.col("_sent")[c].eqNullSafe(F.col("_exported")[c]).alias(c) for c in COMPARED]
+    rows = both.select("trans_num", F.col("_sent").isNotNull().alias("_on_topic"), F.col("_exported").isNotNull().alias("_in_export"), *same)
+    # the corrected payments join the same grouping instead of a join of their own; those that neither side has get no finding
+    known = corrected.filter(F.col("trans_num").isNotNull()).select("trans_num", F.lit(True).alias("_corrected"))
+    rows = rows.unionByName(known, allowMissingColumns=True)
+    sides = rows.groupBy("trans_num").agg(*[F.bool_or(c).alias(c) for c in rows.columns if c != "trans_num"])
     all_same = F.lit(True)
     for c in COMPARED:
         all_same = all_same & F.col(c)
-    finding = (F.when(~F.col("_in_export"), "not_exported").when(~F.col("_on_topic"), "not_published").when(~all_same, "differs"))
+    not_published = F.when(F.col("_corrected").isNull(), "not_published")
+    finding = F.when(~F.col("_in_export"), "not_exported").when(~F.col("_on_topic"), not_published).when(~all_same, "differs")
     found = sides.withColumn("finding", finding).filter(F.col("finding").isNotNull())
-    known = corrected.select("trans_num", F.lit(True).alias("_corrected")).distinct()
-    found = found.join(known, "trans_num", "left").filter((F.col("finding") != "not_published") | F.col("_corrected").isNull())
     return found.select("trans_num", "finding", *[F.when(F.col("finding") == "differs", ~F.col(c)).alias(name) for c, name in COMPARED.items()])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import haversine_km
 from cardwatch.operators import behaviour
+from cardwatch.operators.reconcile import reconcile
 from cardwatch.plans import investigation
 
 PAYMENT = "trans_num string, cc_num string, trans_time timestamp, merchant string, amt double, merch_lat double, merch_long double"
@@ -97,3 +98,30 @@ def test_common_purchase_points_prepare_payments_once(spark, sf001):
     found = investigation.common_purchase_points(spark, sf001)
     found.collect()
     assert "ReusedExchange" in plan_of(found)
+
+
+def test_reconcile_with_repeated_and_missing_ids(spark):
+    at, later = (dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc) for day in (1, 2))
+    schema = "trans_num string, cc_num string, event_time timestamp, category string, merchant string, amt double"
+    # payments made up for the test
+    exported = spark.createDataFrame([
+        ("same", "1", at, "food", None, math.nan), ("one of two", "1", at, "food", "x", 2.0), ("other", "1", at, "food", "x", 2.0),
+        ("known other", None, at, "food", "x", 2.0), ("unsent", "1", at, "food", "x", 2.0), ("corrected", "1", at, "food", "x", 2.0),
+        (None, "1", at, "food", "x", 2.0)], schema)
+    published = spark.createDataFrame([
+        ("same", "1", at, "food", None, math.nan), ("one of two", "2", at, "food", "X", 2.0), ("one of two", "1", later, "food", "x", 3.0),
+        ("other", "1", later, "food", "x", None), ("known other", "1", at, "Food", "x", 2.0), ("extra", "1", at, "food", "x", 2.0),
+        ("extra", "1", at, "food", "x", 2.0), ("known extra", "1", at, "food", "x", 2.0), (None, "1", at, "food", "x", 2.0)], schema)
+    corrected = spark.createDataFrame([(x,) for x in ("corrected", "corrected", "same", "known other", "known extra", "elsewhere", None, None)], "trans_num string")
+    found = reconcile(exported, published, corrected)
+    rows, alone = found.collect(), (None,) * 5
+    assert {r.trans_num: tuple(r)[1:] for r in rows} == {
+        "other": ("differs", False, True, False, False, True), "known other": ("differs", True, False, True, False, False),
+        "unsent": ("not_published", *alone), None: ("not_published", *alone),
+        "extra": ("not_exported", *alone), "known extra": ("not_exported", *alone)}
+    assert len(rows) == 6
+    assert reconcile(exported.limit(0), published.limit(0), corrected).count() == 0
+
+
+def test_reconcile_shuffles_each_input_once(spark, sf001):
+    assert plan_of(investigation.reconcile_export(spark, sf001)).count("Exchange") == 3
